@@ -46,19 +46,20 @@ def current_readings(readings: DataFrame, count_copies: bool = False) -> DataFra
     return latest.select(*KEY, *[F.col("_v")[c].alias(c) for c in others], *extra)
 
 
-# Validation rules for incoming rows, in the order they are checked.
-INVALID_RULES = [
-    ("meter_id_missing", F.col("meter_id").isNull()),
-    ("timestamp_missing", F.col("timestamp").isNull()),
-    ("negative_kw", F.col("kW") < 0),
-    ("negative_voltage", F.col("voltage") < 0),
-]
+def invalid_rules() -> list:
+    """Validation rules for incoming rows, in the order they are checked."""
+    return [
+        ("meter_id_missing", F.col("meter_id").isNull()),
+        ("timestamp_missing", F.col("timestamp").isNull()),
+        ("negative_kw", F.col("kW") < 0),
+        ("negative_voltage", F.col("voltage") < 0),
+    ]
 
 
 def broken_rule(df: DataFrame) -> DataFrame:
     """Add `broken_rule`: the first validation rule a row breaks, NULL if valid."""
     expr = F.lit(None).cast("string")
-    for name, cond in reversed(INVALID_RULES):
+    for name, cond in reversed(invalid_rules()):
         expr = F.when(F.coalesce(cond, F.lit(False)), F.lit(name)).otherwise(expr)
     return df.withColumn("broken_rule", expr)
 

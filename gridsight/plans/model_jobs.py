@@ -7,6 +7,9 @@ lost executor never forces a refit of everything downstream.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +27,29 @@ from gridsight.sources.tables import read_table
 # --- model store ------------------------------------------------------------------
 
 def model_path(spark: SparkSession, kind: str, base: str | None = None) -> str:
+    """Folder of a model kind; each fit adds a `version=...` folder below it."""
     return f"{base or warehouse_dir(spark)}/models/{kind}"
 
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Write a model table (replacing the previous version at that path)."""
-    models.write.mode("overwrite").parquet(path)
+def save_models(models: DataFrame, path: str) -> str:
+    """Write a new version of a model table under `path` and return its folder.
+
+    Versions are never overwritten, so a plan still reading an older version is
+    unaffected by a new fit.
+    """
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    out = f"{path}/version={version}"
+    models.write.mode("errorifexists").parquet(out)
+    return out
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The latest version of a model table (or the exact version folder given)."""
+    if "/version=" in path:
+        return spark.read.parquet(path)
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == F.lit(latest)).drop("version")
 
 
 # --- forecasting -------------------------------------------------------------------
@@ -49,9 +65,7 @@ def _fit_forecast(spark, rows, s: Settings, path: str | None) -> DataFrame:
     models = FC.fit_forecasters(rows.filter(F.col("split") == "train"), s.forecast_trees,
                                 s.forecast_depth, s.forecast_rate, s.forecast_min_leaf,
                                 s.forecast_max_leaves)
-    path = path or model_path(spark, "forecast")
-    save_models(models, path)
-    return load_models(spark, path)
+    return load_models(spark, save_models(models, path or model_path(spark, "forecast")))
 
 
 def fit_load_forecasters(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
@@ -137,11 +151,9 @@ def _fit_detect(spark, feats: DataFrame, s: Settings, path: str | None) -> DataF
     """Fit forests, score the training rows for each forest's cut-off, store both."""
     path = path or model_path(spark, "detector")
     fitted = A.fit_detectors(feats, s.detector_trees, s.detector_subsample, s.seed)
-    save_models(fitted, path + "_trees")
-    trees = load_models(spark, path + "_trees")
+    trees = load_models(spark, save_models(fitted, path + "_trees"))
     cutoffs = A.training_cutoffs(A.score_meters(feats, trees), s.detector_contamination)
-    save_models(trees.join(cutoffs, "dt_id", "left"), path)
-    return load_models(spark, path)
+    return load_models(spark, save_models(trees.join(cutoffs, "dt_id", "left"), path))
 
 
 def fit_theft_detectors(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
@@ -234,9 +246,7 @@ def save_and_load_models(spark: SparkSession, data_dir: str, s: Settings = DEFAU
     fitted = FC.fit_forecasters(rows.filter(F.col("split") == "train"), s.forecast_trees,
                                 s.forecast_depth, s.forecast_rate, s.forecast_min_leaf,
                                 s.forecast_max_leaves).cache()
-    path = model_path(spark, "forecast_roundtrip")
-    save_models(fitted, path)
-    loaded = load_models(spark, path)
+    loaded = load_models(spark, save_models(fitted, model_path(spark, "forecast_roundtrip")))
     test = rows.filter(F.col("split") == "test")
     a = FC.predict(test, fitted).select("dt_id", "timestamp_hour", F.col("mw_pred").alias("a"))
     b = FC.predict(test, loaded).select("dt_id", "timestamp_hour", F.col("mw_pred").alias("b"))
@@ -246,7 +256,7 @@ def save_and_load_models(spark: SparkSession, data_dir: str, s: Settings = DEFAU
           .select(F.lit("forecast").alias("kind"), "*"))
     feats, _ = detector_inputs(spark, data_dir, s)
     det_path = model_path(spark, "detector_roundtrip")
-    det = _fit_detect(spark, feats, s, det_path)
+    det = _fit_detect(spark, feats, s, det_path).cache()
     day = feats.filter(F.col("date") == F.lit(s.scoring_day))
     trees = [f.name for f in A.MODEL_SCHEMA.fields]
     sa = A.score_meters(day, det.select(*trees)).select(*A.KEY, F.col("score").alias("a"))
@@ -302,11 +312,17 @@ def model_quality_gates(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
         F.lit("rule_precision").alias("gate"), F.col("precision").alias("value"),
         F.lit(s.rule_precision_target).alias("target"),
         (F.col("precision") > s.rule_precision_target).alias("passed"))
-    bt = forecast_backtest(spark, data_dir, s).filter(F.col("dt_id") == "ALL").select(
+    rows = forecast_rows(spark, data_dir, s)
+    preds = FC.predict(rows.filter(F.col("split") == "test"),
+                       _fit_forecast(spark, rows, s, None)).cache()
+    bt = backtest(preds).filter(F.col("dt_id") == "ALL").select(
         F.lit("forecast_gain_pct").alias("gate"), F.col("gain_pct").alias("value"),
         F.lit(s.forecast_gain_target).alias("target"),
         (F.col("gain_pct") > s.forecast_gain_target).alias("passed"))
-    red = forecast_dt_risk(spark, data_dir, s).filter(
+    lo = F.lit(s.scoring_day).cast("timestamp_ntz")
+    day = preds.filter((F.col("timestamp_hour") >= lo)
+                       & (F.col("timestamp_hour") < lo + F.expr("INTERVAL 1 DAY")))
+    red = forecast_results(day, read_table(spark, data_dir, "dt_master"), s).filter(
         (F.col("dt_id") == s.overload_check_dt) & (F.col("hour") == s.overload_check_hour))
     red = red.agg(F.max((F.col("risk_level") == "Red").cast("double")).alias("value")).select(
         F.lit("planted_overload_red").alias("gate"), "value", F.lit(1.0).alias("target"),
