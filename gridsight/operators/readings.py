@@ -20,10 +20,12 @@ def current_readings(readings: DataFrame, count_copies: bool = False) -> DataFra
     """Keep the current version of every (meter_id, timestamp) reading.
 
     The current version is the one with the latest `received_at`; on a tie the
-    larger kW wins, a NULL kW ranking lowest.  NaN kW counts as NULL.  The
-    result has the columns of the input, so select the columns a job needs
-    before calling this and the shuffle carries only those.  With
-    `count_copies`, a `copies` column counts the delivered rows of the key.
+    larger kW wins, a NULL kW ranking lowest.  Versions that tie on both are
+    told apart by voltage, then tamper type, then the other columns in table
+    order (NULL lowest), so the choice never depends on file order.  NaN kW
+    counts as NULL.  The result has the columns of the input, so select the
+    columns a job needs before calling this and the shuffle carries only those.
+    With `count_copies`, a `copies` column counts the delivered rows of the key.
 
     Implemented as an aggregate of `max(struct(order keys, row))`: Spark merges
     copies map-side before the shuffle, so a key that was re-sent many times
@@ -32,18 +34,30 @@ def current_readings(readings: DataFrame, count_copies: bool = False) -> DataFra
     if "received_at" not in readings.columns:
         raise ValueError("current_readings needs received_at")
     others = [c for c in readings.columns if c not in KEY]
+    rank = {c: i for i, c in enumerate(TIE_ORDER)}
+    payload = sorted([c for c in others if c not in ("received_at", "kW")],
+                     key=lambda c: (rank.get(c, len(rank)), others.index(c)))
     rows = readings.withColumn("kW", clean_kw("kW")) if "kW" in readings.columns else readings
     order = [F.col("received_at").alias("_o1")]
     if "kW" in readings.columns:
-        order += [F.col("kW").isNotNull().alias("_o2"), F.col("kW").alias("_o3")]
-    packed = F.struct(*order, *[F.col(c) for c in others if c != "received_at"],
-                      F.col("received_at"))
+        order += [F.col("kW").isNotNull().alias("_o2"), F.col("kW").alias("kW")]
+    packed = F.struct(*order, *[F.col(c) for c in payload])
     aggs = [F.max(packed).alias("_v")]
     if count_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     latest = rows.groupBy(*KEY).agg(*aggs)
     extra = ["copies"] if count_copies else []
-    return latest.select(*KEY, *[F.col("_v")[c].alias(c) for c in others], *extra)
+    picked = {c: F.col("_v")[c] for c in payload}
+    picked["received_at"] = F.col("_v._o1")
+    if "kW" in readings.columns:
+        picked["kW"] = F.col("_v.kW")
+    return latest.select(*KEY, *[picked[c].alias(c) for c in others], *extra)
+
+
+# Order in which columns break ties between versions with equal received_at and kW.
+TIE_ORDER = ["voltage", "tamper_type", "dt_id", "feeder_id", "zone", "sanctioned_load",
+             "tariff_type", "billed_monthly_units", "temp", "is_holiday", "lat", "long",
+             "source_file"]
 
 
 def invalid_rules() -> list:
