@@ -111,13 +111,24 @@ def dt_hourly(current: DataFrame, dt_master: DataFrame, holidays=(), lags=(1, 24
     the same-hour statistics.  Both windows are partitioned by transformer
     first, so they share one exchange.
     """
-    hourly = hourly_load(current, load=load)
+    return hourly_features_from_load(hourly_load(current, load=load), dt_master, holidays,
+                                     lags, days)
+
+
+def hourly_features_from_load(hourly: DataFrame, dt_master: DataFrame, holidays=(),
+                              lags=(1, 24, 168), days: int = 7, keep=()) -> DataFrame:
+    """The hourly feature table from an hourly load table (dt_id, zone, timestamp_hour, mw, temp).
+
+    Split from `dt_hourly` so an incremental refresh can keep the small hourly
+    load table and rebuild features from it without rescanning readings.
+    `keep` names extra input columns to carry through.
+    """
     feats = with_same_hour_stats(with_lags(hourly, lags), days)
     feats = with_weather(with_calendar(feats, holidays))
     feats = with_capacity(feats, dt_master)
     cols = ["dt_id", "zone", "hour", "timestamp_hour", "mw", "capacity",
             *[f"mw_lag{n}" for n in lags], f"rolling_mean_{days}d", f"rolling_std_{days}d",
-            "day_of_week", "is_weekend", "is_holiday", "temp", "temp_squared"]
+            "day_of_week", "is_weekend", "is_holiday", "temp", "temp_squared", *keep]
     return feats.select(*cols)
 
 

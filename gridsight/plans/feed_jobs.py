@@ -23,7 +23,7 @@ def ingest_batch(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
     """
     current, bad = RD.clean_readings(raw)
     bad.write.mode("append").parquet(quarantine_path)
-    write_partitioned(current.select(*INGESTED_COLUMNS), table_path)
+    write_partitioned(current.select(*INGESTED_COLUMNS), table_path, spread_by="meter_id")
 
 
 def ingest_readings(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,

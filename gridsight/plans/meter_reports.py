@@ -23,7 +23,7 @@ def build_meter_daily(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
                       out_path: str | None = None) -> DataFrame:
     """Build and publish the daily meter feature table, partitioned by date."""
     path = out_path or f"{warehouse_dir(spark)}/meter_daily"
-    write_partitioned(daily_features(spark, data_dir, s), path)
+    write_partitioned(daily_features(spark, data_dir, s), path, spread_by="meter_id")
     cols = M.METER_DAILY_COLUMNS
     return spark.read.parquet(path).select(*cols)
 

@@ -8,19 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "date",
+                      spread_by: str | None = None, files_per_partition: int | None = None) -> None:
     """Write a feature table partitioned by `partition_col`.
 
     Only the partitions present in `df` are replaced (dynamic partition
     overwrite), so a refresh of three dates leaves the other dates untouched.
-    Rows are clustered by the partition column first so every task writes few
-    files per partition.
+    Rows are clustered by the partition column so every task writes few files.
+    With `spread_by`, each partition is also split into `files_per_partition`
+    hash buckets of that key (default: the session's
+    `gridsight.write.filesPerPartition`, else 4), so one large date is written
+    by several tasks instead of one.
     """
-    (df.repartition(partition_col)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col)
-       .parquet(path))
+    if spread_by:
+        n = files_per_partition or int(df.sparkSession.conf.get(
+            "gridsight.write.filesPerPartition", "4"))
+        bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(n))
+        out = df.repartition(F.col(partition_col), bucket)
+    else:
+        out = df.repartition(partition_col)
+    (out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path))
 
 
 def append_table(df: DataFrame, path: str) -> None:
