@@ -90,6 +90,7 @@ class Settings:
     theft_share: float = 0.03
     gap_share: float = 0.01
     festival_share: float = 0.30
+    overload_share: float = 0.1
 
     # Streaming lateness allowance.
     allowed_lateness: str = "8 days"
