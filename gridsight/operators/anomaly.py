@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridsight.operators.groups import spread_groups
+
 FEATURES = ["unit_lie_ratio", "night_ratio", "load_factor", "tamper_spikes", "zero_hours",
             "voltage_drops", "peer_zscore"]
 KEY = ["meter_id", "dt_id", "date"]
@@ -158,7 +160,7 @@ def fit_detectors(features: DataFrame, trees: int = 300, subsample: int = 256,
                                                        lambda t: unit(t) < F.col("_rate"))))
                .withColumn("_h", F.xxhash64(F.lit(seed), F.col("_tree"), "meter_id", "date")))
     cols = ["dt_id", "meter_id", "date", "_n", "_tree", "_h", *FEATURES]
-    return sampled.select(*cols).groupBy("dt_id").applyInPandas(
+    return spread_groups(sampled.select(*cols), "dt_id").applyInPandas(
         _fit_group(subsample, seed), MODEL_SCHEMA)
 
 
@@ -201,8 +203,8 @@ def score_meters(features: DataFrame, models: DataFrame, rows_per_group: int = 2
     copies = (models.join(counts, "dt_id")
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
               .drop("_salts"))
-    return (rows.groupBy("dt_id", "_salt")
-            .cogroup(copies.groupBy("dt_id", "_salt"))
+    return (spread_groups(rows, "dt_id", "_salt")
+            .cogroup(spread_groups(copies, "dt_id", "_salt"))
             .applyInPandas(_score_group, SCORE_SCHEMA))
 
 

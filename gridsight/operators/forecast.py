@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridsight.operators.groups import spread_groups
+
 FEATURES = ["mw_lag1", "mw_lag24", "mw_lag168", "rolling_mean_7d", "rolling_std_7d", "hour",
             "day_of_week", "is_weekend", "is_holiday", "temp", "temp_squared"]
 
@@ -188,7 +190,7 @@ def fit_forecasters(train_rows: DataFrame, trees: int = 100, depth: int = 6, rat
     does not depend on partitioning or row order.
     """
     rows = train_rows.select("dt_id", "timestamp_hour", "mw", *FEATURES)
-    return rows.groupBy("dt_id").applyInPandas(
+    return spread_groups(rows, "dt_id").applyInPandas(
         _fit_group(trees, depth, rate, min_leaf, max_leaves), FORECAST_MODEL_SCHEMA)
 
 
@@ -225,6 +227,6 @@ def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
     """
     need = ["dt_id", "zone", "timestamp_hour", "mw", "capacity_mw", *FEATURES]
     need = list(dict.fromkeys(need))
-    return (rows.select(*need).groupBy("dt_id")
-            .cogroup(models.groupBy("dt_id"))
+    return (spread_groups(rows.select(*need), "dt_id")
+            .cogroup(spread_groups(models, "dt_id"))
             .applyInPandas(_predict_group, PREDICTION_SCHEMA))

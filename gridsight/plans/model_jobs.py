@@ -21,6 +21,7 @@ from gridsight.operators import risk as R
 from gridsight.operators.operations import feedback_labels
 from gridsight.plans.common import daily_features, hourly_features
 from gridsight.session import warehouse_dir
+from gridsight.sources.sinks import materialize
 from gridsight.sources.tables import read_table
 
 
@@ -58,7 +59,8 @@ def forecast_rows(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) ->
     """Complete hourly rows with their split and capacity in MW."""
     rows = FC.with_split(FC.complete_rows(hourly_features(spark, data_dir, s)),
                          s.test_start, s.test_end)
-    return rows.withColumn("capacity_mw", F.col("capacity") / F.lit(1000.0))
+    return materialize(rows.withColumn("capacity_mw", F.col("capacity") / F.lit(1000.0)),
+                       "forecast_rows")
 
 
 def _fit_forecast(spark, rows, s: Settings, path: str | None) -> DataFrame:
@@ -140,7 +142,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, s: Settings = DEFAULT)
 
 def detector_inputs(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Imputed features of every meter-day, with zone and label kept alongside."""
-    daily = daily_features(spark, data_dir, s)
+    daily = materialize(daily_features(spark, data_dir, s), "meter_daily")
     feats = A.impute_features(daily)
     extra = daily.select(*A.KEY, "zone", "unit_lie_ratio", "night_ratio", "real_units_day",
                          "billed_units_day", "tamper_spikes", "is_fraud_groundtruth")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from gridsight.plans.common import current
 from gridsight.plans.model_jobs import load_models, model_path, save_models
 from gridsight.schemas import READINGS
 from gridsight.session import warehouse_dir
-from gridsight.sources.sinks import write_partitioned
+from gridsight.sources.sinks import materialize
 from gridsight.sources.tables import read_table
 
 READING_COLUMNS = [f.name for f in READINGS.fields]
@@ -49,8 +47,8 @@ def planted_fault_recall(spark: SparkSession, data_dir: str, s: Settings = DEFAU
                          out_dir: str | None = None) -> DataFrame:
     """Share of planted faults caught by each check, with false alarms among the rest.
 
-    The planted readings are written once as a table (cutting the lineage the
-    two model pipelines share), then:
+    The planted readings are written once as a table under the checkpoint
+    folder (cutting the lineage the two model pipelines share), then:
 
     - theft, detector: per-transformer isolation forests fitted on every
       planted meter-day; a meter is caught when its score on the scoring day is
@@ -64,9 +62,7 @@ def planted_fault_recall(spark: SparkSession, data_dir: str, s: Settings = DEFAU
     """
     base = out_dir or warehouse_dir(spark)
     rows, cohorts, overload = _planted(spark, data_dir, s)
-    path = f"{base}/planted/{uuid.uuid4().hex}"
-    write_partitioned(rows.withColumn("date", F.to_date("timestamp")), path, spread_by="meter_id")
-    planted = spark.read.parquet(path).select(*READING_COLUMNS)
+    planted = materialize(rows, "planted_readings")
     dt_master = read_table(spark, data_dir, "dt_master")
     day = F.lit(s.scoring_day)
 

@@ -33,6 +33,22 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "date",
         .parquet(path))
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as a table under the session's checkpoint folder and read it back.
+
+    Several actions can then share one computation (the model jobs fit, pick
+    cut-offs and score from the same features), and the lineage is cut: a lost
+    executor re-reads the table instead of recomputing everything before it.
+    The folder is `spark.checkpoint.dir`, which must name shared storage.
+    """
+    from gridsight.session import checkpoint_dir
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    path = f"{base}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to an append-only table (audit log, feedback, outbox)."""
     df.write.mode("append").parquet(path)
