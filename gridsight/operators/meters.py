@@ -28,40 +28,56 @@ def day_range(df: DataFrame, start, end=None, ts: str = "timestamp") -> DataFram
     return df.filter((F.col(ts) >= lo) & (F.col(ts) < hi))
 
 
+def with_low_run_position(current: DataFrame, below: float = 0.05) -> DataFrame:
+    """Add `_run_pos`: a low-load row's position in its run of low-load rows (else NULL).
+
+    A run is a stretch of consecutive rows (in time order within the meter-day)
+    with kW below `below`; a NULL kW ends it, an absent slot does not.  The
+    position is the row's number in the day minus the number of the last
+    non-low row before it, so one window (partitioned by meter-day, ordered by
+    time) suffices and the daily aggregate can count runs longer than n as the
+    rows at position n + 1.
+    """
+    day = Window.partitionBy("meter_id", "date").orderBy("timestamp")
+    upto = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_low = F.coalesce(F.col("kW") < F.lit(below), F.lit(False))
+    numbered = current.withColumn("_rn", F.row_number().over(day)).withColumn("_low", is_low)
+    last_break = F.max(F.when(~F.col("_low"), F.col("_rn"))).over(upto)
+    return (numbered
+            .withColumn("_run_pos", F.when(F.col("_low"),
+                                           F.col("_rn") - F.coalesce(last_break, F.lit(0))))
+            .drop("_rn", "_low"))
+
+
 def low_load_runs(current: DataFrame, below: float = 0.05, longer_than: int = 16) -> DataFrame:
-    """`zero_hours` per (meter_id, date): the number of low-load runs.
+    """`zero_hours` per (meter_id, date): the number of low-load runs longer than `longer_than`.
 
-    A run is a stretch of consecutive rows (in time order within the day) with
-    kW below `below`; a NULL kW ends it, an absent slot does not.  Runs longer
-    than `longer_than` rows are counted.  Despite its name the measure counts
-    runs, not hours.  Gaps and islands: the row number within the day minus the
-    row number within the low rows is constant along a run.
+    Despite its name the measure counts runs, not hours (see
+    `with_low_run_position` for what a run is).  Meter-days without such a run
+    are absent.  Expects a `date` column.
     """
-    day = Window.partitionBy("meter_id", "date").orderBy("timestamp")
-    low_day = Window.partitionBy("meter_id", "date", "is_low").orderBy("timestamp")
-    flagged = current.select(
-        "meter_id", "date", "timestamp", (F.col("kW") < below).alias("is_low"))
-    islands = (flagged
-               .withColumn("island", F.row_number().over(day) - F.row_number().over(low_day))
-               .filter(F.col("is_low")))
-    runs = islands.groupBy("meter_id", "date", "island").agg(F.count(F.lit(1)).alias("len"))
-    return (runs.filter(F.col("len") > longer_than)
+    pos = with_low_run_position(current.select("meter_id", "date", "timestamp", "kW"), below)
+    return (pos.filter(F.col("_run_pos") == longer_than + 1)
             .groupBy("meter_id", "date").agg(F.count(F.lit(1)).alias("zero_hours")))
 
 
 def daily_usage(current: DataFrame, night_hours=(0, 6), slot_hours: float = 0.25,
-                billing_days: float = 30.0) -> DataFrame:
+                billing_days: float = 30.0, runs_longer_than: int | None = None) -> DataFrame:
     """The daily measures per (meter_id, dt_id, date).
 
     real_units_day is kWh (sum kW x slot length, NULL when every reading is
     missing; missing slots are not filled in).  billed_units_day spreads the
     monthly bill over `billing_days`.  night_units sums kW in hours
-    [night_hours[0], night_hours[1]).
+    [night_hours[0], night_hours[1]).  With `runs_longer_than` (and rows from
+    `with_low_run_position`), zero_hours counts low-load runs longer than it.
     """
     h = F.hour("timestamp")
     in_night = (h >= night_hours[0]) & (h < night_hours[1])
+    runs = []
+    if runs_longer_than is not None:
+        runs = [F.count_if(F.col("_run_pos") == runs_longer_than + 1).alias("zero_hours")]
     return (current.groupBy("meter_id", "dt_id", "date")
-            .agg(F.max("zone").alias("zone"),
+            .agg(*runs, F.max("zone").alias("zone"),
                  F.max("tariff_type").alias("tariff_type"),
                  F.max("sanctioned_load").alias("sanctioned_load"),
                  (F.sum("kW") * F.lit(slot_hours)).alias("real_units_day"),
@@ -118,20 +134,26 @@ METER_DAILY_COLUMNS = [
 
 def meter_daily(current: DataFrame, night_hours=(0, 6), low_kw: float = 0.05,
                 longer_than: int = 16, prefix_length: int = 3, theft_prefix: str = "H8",
-                keep_extra: bool = False) -> DataFrame:
+                keep_extra: bool = False, stage=None) -> DataFrame:
     """The daily meter feature table from current readings.
 
-    The readings are shuffled once by (meter_id, date); the run windows, the
-    daily aggregate and their join are all satisfied by that partitioning.
-    Runs are per (meter_id, date) and attach to each of the meter's
-    transformers that day.  `keep_extra` keeps night_units and readings.
+    The readings are shuffled once by (meter_id, date); the run window and the
+    daily aggregate (which counts the runs) are both satisfied by that
+    partitioning, so there is no join.  Runs are per (meter_id, date) and
+    attach to each of the meter's transformers that day.  `keep_extra` keeps
+    night_units and readings.
+
+    The peer statistics are an aggregate of the daily rows joined back to them,
+    so the daily rows are used twice.  `stage` (a function DataFrame ->
+    DataFrame, e.g. writing them once as a table) is applied to the daily rows
+    before that, so they are not computed twice.
     """
-    rows = current.withColumn("date", F.to_date("timestamp")).repartition("meter_id", "date")
-    usage = daily_usage(rows, night_hours=night_hours)
-    runs = low_load_runs(rows, below=low_kw, longer_than=longer_than)
-    daily = (usage.join(runs, ["meter_id", "date"], "left")
-             .withColumn("zero_hours", F.coalesce(F.col("zero_hours"), F.lit(0)).cast("long")))
-    daily = with_label(with_peer_zscore(with_meter_ratios(daily), prefix_length), theft_prefix)
+    rows = with_low_run_position(current.withColumn("date", F.to_date("timestamp")), low_kw)
+    daily = with_meter_ratios(daily_usage(rows, night_hours=night_hours,
+                                          runs_longer_than=longer_than))
+    if stage is not None:
+        daily = stage(daily)
+    daily = with_label(with_peer_zscore(daily, prefix_length), theft_prefix)
     cols = METER_DAILY_COLUMNS + (["night_units", "readings"] if keep_extra else [])
     return daily.select(*cols)
 

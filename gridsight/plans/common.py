@@ -9,6 +9,7 @@ from gridsight.config import DEFAULT, Settings
 from gridsight.operators.load import dt_hourly
 from gridsight.operators.meters import DAILY_INPUT, day_range, meter_daily
 from gridsight.operators.readings import current_readings
+from gridsight.sources.sinks import materialize
 from gridsight.sources.tables import read_table
 
 
@@ -35,12 +36,15 @@ def daily_features(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
     """Meter-day features, for every date or only `day`.
 
     Every daily measure, run count and peer statistic of a date depends only
-    on that date's readings, so a one-day request scans one day.
+    on that date's readings, so a one-day request scans one day.  The daily
+    measures are written once under the checkpoint folder before the peer
+    statistics are taken from them and joined back.
     """
     cur = current(spark, data_dir, DAILY_INPUT, start=day)
     return meter_daily(cur, night_hours=s.night_hours_feature, low_kw=s.low_load_kw,
                        longer_than=s.low_run_longer_than, prefix_length=s.peer_prefix_length,
-                       theft_prefix=s.theft_prefix, keep_extra=keep_extra)
+                       theft_prefix=s.theft_prefix, keep_extra=keep_extra,
+                       stage=lambda d: materialize(d, "meter_daily_measures"))
 
 
 HOURLY_INPUT = ["dt_id", "zone", "timestamp", "kW", "temp"]
