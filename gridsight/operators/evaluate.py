@@ -54,6 +54,11 @@ def classification_report(df: DataFrame, actual, predicted) -> DataFrame:
                    F.lit(False))
     counts = df.agg(F.count_if(a & p).alias("tp"), F.count_if(~a & p).alias("fp"),
                     F.count_if(a & ~p).alias("fn"))
+    return with_scores(counts)
+
+
+def with_scores(counts: DataFrame) -> DataFrame:
+    """precision and recall in percent and F1 on 0..1 from tp, fp and fn columns."""
     prec = _zero_div(F.col("tp"), F.col("tp") + F.col("fp")) * 100
     rec = _zero_div(F.col("tp"), F.col("tp") + F.col("fn")) * 100
     return (counts.withColumn("precision", prec).withColumn("recall", rec)

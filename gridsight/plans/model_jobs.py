@@ -205,11 +205,29 @@ def hybrid_theft_flags(spark: SparkSession, data_dir: str, s: Settings = DEFAULT
 
 
 def hybrid_comparison(flags: DataFrame) -> DataFrame:
-    """Precision, recall and F1 of the detector, rule and hybrid flags against labels."""
-    actual = F.col("is_fraud_groundtruth") == 1
-    parts = [E.classification_report(flags, actual, F.col(c)).select(F.lit(c).alias("flag"), "*")
-             for c in ("detector_flag", "rule_flag", "hybrid_flag")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Precision, recall and F1 of the detector, rule and hybrid flags against labels.
+
+    One pass over the flags counts all three; the single result row is then
+    spread into one row per flag.
+    """
+    actual = F.coalesce(F.col("is_fraud_groundtruth") == 1, F.lit(False))
+    names = ("detector_flag", "rule_flag", "hybrid_flag")
+    counts = []
+    for c in names:
+        p = F.coalesce(F.col(c), F.lit(False))
+        counts += [F.count_if(actual & p).alias(f"{c}_tp"), F.count_if(~actual & p).alias(f"{c}_fp"),
+                   F.count_if(actual & ~p).alias(f"{c}_fn")]
+    one = flags.agg(*counts)
+    rows = one.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("flag"), F.col(f"{c}_tp").alias("tp"),
+                 F.col(f"{c}_fp").alias("fp"), F.col(f"{c}_fn").alias("fn")) for c in names]))
+        .alias("r")).select("r.*")
+    return E.with_scores(rows)
+
+
+def hybrid_flag_quality(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Precision, recall and F1 of the detector, billing-rule and hybrid flags over all meter-days."""
+    return hybrid_comparison(hybrid_theft_flags(spark, data_dir, s))
 
 
 def detector_evaluation(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:

@@ -37,3 +37,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir():
+    return data_root()
