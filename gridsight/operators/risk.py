@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsight.functions.expressions import est_loss, reason_text
+from gridsight.operators.quantiles import exact_percentiles
 
 BANDS = ("Red", "Amber", "Green")
 
@@ -144,18 +145,17 @@ def score_cutoffs(scores: DataFrame, quantiles=(0.95, 0.99), by=("date",),
     """Day-wide score percentiles, one row per group.
 
     Exact percentiles interpolate linearly between ranks (position q x (n - 1));
-    `exact=False` uses Spark's approximate percentile, which returns one of the
-    scores and needs bounded memory per group.  NULL and NaN scores are left out.
+    they are found without holding a day's scores in one task (see
+    `quantiles.exact_percentiles`).  `exact=False` uses Spark's approximate
+    percentile, which returns one of the scores.  NULL and NaN scores are left out.
     """
+    if exact:
+        return exact_percentiles(scores, score, quantiles, by=by)
     s = F.col(score)
     valid = scores.filter(s.isNotNull() & ~F.isnan(s))
     aggs = [F.count(F.lit(1)).alias("scores")]
     for q in quantiles:
-        name = f"p{int(round(q * 100))}"
-        if exact:
-            aggs.append(F.percentile(s, F.lit(q)).alias(name))
-        else:
-            aggs.append(F.percentile_approx(s, F.lit(q), accuracy).alias(name))
+        aggs.append(F.percentile_approx(s, F.lit(q), accuracy).alias(f"p{int(round(q * 100))}"))
     return valid.groupBy(*by).agg(*aggs)
 
 
