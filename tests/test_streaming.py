@@ -119,3 +119,31 @@ def test_daily_windows_match_the_daily_measures(spark):
     assert r.real_units_day == pytest.approx((24 * 2.0 + 72 * 0.5) * 0.25)
     assert r.night_units == pytest.approx(24 * 2.0 * 0.25)
     assert (r.max_kw, r.tamper_spikes, r.voltage_drops, r.readings) == (2.0, 1, 1, 96)
+
+
+def test_csv_deliveries_are_read_with_the_declared_schema(spark):
+    base = scratch()
+    landing, ck = f"{base}/in", f"{base}/ck"
+    os.makedirs(landing)
+    header = ("meter_id,dt_id,feeder_id,zone,timestamp,kW,voltage,tamper_type,sanctioned_load,"
+              "tariff_type,billed_monthly_units,temp,is_holiday,lat,long,received_at,source_file")
+    # Made-up delivery: one normal row, one gap (empty fields), one firmware NaN.
+    lines = [header,
+             "M1,D1,F1,Z1,2026-03-01 00:15:00,1.5,231.0,,5.0,LT2-domestic,90.0,28.5,0,12.9,77.5,"
+             "2026-03-02 01:00:00,F1/20260302.csv",
+             "M1,D1,F1,Z1,2026-03-01 00:30:00,,,,5.0,LT2-domestic,90.0,28.5,0,12.9,77.5,"
+             "2026-03-02 01:00:00,F1/20260302.csv",
+             "M2,D1,F1,Z1,2026-03-01 00:30:00,NaN,229.0,neutral_disconnect,3.0,LT5-commercial,"
+             "40.0,28.5,0,12.9,77.5,2026-03-02 01:00:00,F1/20260302.csv"]
+    path = os.path.join(landing, "F1_20260302.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    tables = TableSet(f"{base}/tables")
+    ingest_files(reading_stream(spark, landing, fmt="csv"), tables, ck)
+    rows = {(r.meter_id, r.timestamp): r for r in spark.read.parquet(tables.readings).collect()}
+    assert rows[("M1", datetime(2026, 3, 1, 0, 15))].kW == 1.5
+    gap = rows[("M1", datetime(2026, 3, 1, 0, 30))]
+    assert gap.kW is None and gap.voltage is None and gap.tamper_type is None
+    nan = rows[("M2", datetime(2026, 3, 1, 0, 30))]
+    assert nan.kW is None and nan.tamper_type == "neutral_disconnect"
+    assert nan.received_at == datetime(2026, 3, 2, 1, 0)
