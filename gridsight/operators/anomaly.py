@@ -56,31 +56,86 @@ def average_path(n) -> np.ndarray:
     return out
 
 
+def grow_forest(samples: list, rng: np.random.Generator, max_depths: list) -> list:
+    """Isolation trees, one per sample, each as flat arrays (feature, threshold, left, right, size).
+
+    All trees grow together, level by level: at each depth every splittable
+    node (more than one row, above its tree's depth limit) draws a feature
+    uniformly among those not constant in the node and a threshold uniformly
+    between their minimum and maximum; rows below the threshold go left.
+    Node minima and maxima of a whole level come from one `reduceat` over the
+    rows sorted by node, so a forest costs a few array operations per level.
+    """
+    n_trees = len(samples)
+    sizes = np.array([len(a) for a in samples], dtype=np.int64)
+    x = np.vstack(samples).astype(float)
+    max_d = np.asarray(max_depths, dtype=np.int64)
+    cap = int(sum(2 ** (int(d) + 1) for d in max_d)) + n_trees
+    feat = np.full(cap, -1, dtype=np.int64)
+    thr = np.zeros(cap)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    size = np.zeros(cap, dtype=np.int64)
+    tree_of = np.zeros(cap, dtype=np.int64)
+    size[:n_trees], tree_of[:n_trees] = sizes, np.arange(n_trees)
+    used = n_trees
+    node_of = np.repeat(np.arange(n_trees), sizes)
+    frontier = np.arange(n_trees, dtype=np.int64)
+    for depth in range(int(max_d.max()) if n_trees else 0):
+        cand = frontier[(size[frontier] > 1) & (depth < max_d[tree_of[frontier]])]
+        if cand.size == 0:
+            break
+        rows = np.flatnonzero(np.isin(node_of, cand))
+        rows = rows[np.argsort(node_of[rows], kind="stable")]
+        owners = node_of[rows]
+        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+        nodes = owners[starts]
+        xs = x[rows]
+        lo = np.minimum.reduceat(xs, starts, axis=0)
+        hi = np.maximum.reduceat(xs, starts, axis=0)
+        usable = hi > lo
+        n_use = usable.sum(axis=1)
+        u, v = rng.random(len(nodes)), rng.random(len(nodes))
+        pick = np.minimum((u * n_use).astype(np.int64), np.maximum(n_use - 1, 0))
+        f = np.argmax(np.cumsum(usable, axis=1) > pick[:, None], axis=1)
+        k = np.arange(len(nodes))
+        t = lo[k, f] + v * (hi[k, f] - lo[k, f])
+        split = n_use > 0
+        n_split = int(split.sum())
+        if n_split == 0:
+            break
+        child = np.full(len(nodes), -1, dtype=np.int64)
+        child[split] = used + 2 * np.arange(n_split)
+        parents = nodes[split]
+        feat[parents], thr[parents] = f[split], t[split]
+        left[parents], right[parents] = child[split], child[split] + 1
+        tree_of[used:used + 2 * n_split] = np.repeat(tree_of[parents], 2)
+        # Move the rows of split nodes to their children.
+        slot = np.searchsorted(nodes, owners)
+        moving = split[slot]
+        r, s_ = rows[moving], slot[moving]
+        go_left = x[r, f[s_]] < t[s_]
+        node_of[r] = np.where(go_left, child[s_], child[s_] + 1)
+        size[used:used + 2 * n_split] = np.bincount(node_of[r] - used, minlength=2 * n_split)
+        frontier = np.arange(used, used + 2 * n_split, dtype=np.int64)
+        used += 2 * n_split
+    # Renumber each tree's nodes from 0 in creation order (its root first).
+    order = np.argsort(tree_of[:used], kind="stable")
+    bounds = np.searchsorted(tree_of[:used][order], np.arange(n_trees + 1))
+    local = np.empty(used, dtype=np.int64)
+    local[order] = np.arange(used) - np.repeat(bounds[:-1], np.diff(bounds))
+    relabel = lambda ids: np.where(ids >= 0, local[np.maximum(ids, 0)], -1)
+    out = []
+    for i in range(n_trees):
+        g = order[bounds[i]:bounds[i + 1]]
+        out.append((feat[g].tolist(), thr[g].tolist(), relabel(left[g]).tolist(),
+                    relabel(right[g]).tolist(), size[g].tolist()))
+    return out
+
+
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """One isolation tree as flat arrays (feature, threshold, left, right, size)."""
-    feat, thr, left, right, size = [], [], [], [], []
-
-    def node(idx, depth):
-        me = len(feat)
-        feat.append(-1), thr.append(0.0), left.append(-1), right.append(-1), size.append(len(idx))
-        if depth >= max_depth or len(idx) <= 1:
-            return me
-        sub = x[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
-            return me
-        f = int(rng.choice(usable))
-        t = float(rng.uniform(lo[f], hi[f]))
-        go_left = sub[:, f] < t
-        feat[me], thr[me] = f, t
-        l_id = node(idx[go_left], depth + 1)
-        r_id = node(idx[~go_left], depth + 1)
-        left[me], right[me] = l_id, r_id
-        return me
-
-    node(np.arange(len(x)), 0)
-    return feat, thr, left, right, size
+    """One isolation tree (see `grow_forest`)."""
+    return grow_forest([x], rng, [max_depth])[0]
 
 
 def path_lengths(x: np.ndarray, feat, thr, left, right, size) -> np.ndarray:
@@ -122,17 +177,15 @@ def _fit_group(subsample: int, seed: int):
         dt_id = pdf["dt_id"].iloc[0]
         n_train = int(pdf["_n"].iloc[0])
         rng = np.random.default_rng(_seed(seed, dt_id))
-        feats, thrs, lefts, rights, sizes = [], [], [], [], []
-        m_used = 0
+        samples, depths = [], []
         for tree, part in pdf.sort_values(["_tree", "_h", "meter_id", "date"]).groupby(
                 "_tree", sort=True):
-            rows = part.head(subsample)
-            x = rows[FEATURES].to_numpy(dtype=float)
-            m_used = max(m_used, len(x))
-            depth = int(math.ceil(math.log2(max(len(x), 2))))
-            f, t, lft, rgt, sz = grow_tree(x, rng, depth)
-            feats.append(f), thrs.append(t), lefts.append(lft), rights.append(rgt)
-            sizes.append(sz)
+            x = part.head(subsample)[FEATURES].to_numpy(dtype=float)
+            samples.append(x)
+            depths.append(int(math.ceil(math.log2(max(len(x), 2)))))
+        m_used = max((len(x) for x in samples), default=0)
+        trees = grow_forest(samples, rng, depths)
+        feats, thrs, lefts, rights, sizes = ([t[i] for t in trees] for i in range(5))
         return pd.DataFrame([{
             "dt_id": dt_id, "n_train": n_train, "subsample": m_used, "feature": feats,
             "threshold": thrs, "left": lefts, "right": rights, "size": sizes}])

@@ -118,3 +118,27 @@ def test_scoring_splits_a_large_transformer_without_changing_scores(spark):
              for r in A.score_meters(feats, models, rows_per_group=50).collect()}
     assert whole.keys() == split.keys()
     assert all(whole[k] == pytest.approx(split[k]) for k in whole)
+
+
+def test_forest_growth_respects_sizes_depths_and_constant_features():
+    rng = np.random.default_rng(3)
+    samples = [rng.normal(size=(n, 4)) for n in (1, 2, 17, 256)]
+    for x in samples:
+        x[:, 2] = 5.0                      # constant: never a split feature
+    depths = [int(np.ceil(np.log2(max(len(x), 2)))) for x in samples]
+    trees = A.grow_forest(samples, rng, depths)
+    assert len(trees) == len(samples)
+    for (feat, thr, left, right, size), x, limit in zip(trees, samples, depths):
+        assert size[0] == len(x)
+        depth = {0: 0}
+        for i, f in enumerate(feat):
+            if f < 0:
+                assert left[i] == right[i] == -1
+                continue
+            assert f != 2 and size[left[i]] + size[right[i]] == size[i]
+            lo, hi = x[:, f].min(), x[:, f].max()
+            assert lo <= thr[i] <= hi
+            depth[left[i]] = depth[right[i]] = depth[i] + 1
+        assert max(depth.values()) <= limit
+        # Every row ends in exactly one leaf.
+        assert sum(s for f, s in zip(feat, size) if f < 0) == len(x)
