@@ -17,7 +17,8 @@ each keep bounded state:
 Results interpolate linearly between the values at ranks floor(q(n-1)) and the
 next one, as Spark's `percentile`, NumPy's default and DuckDB's
 `quantile_cont` do.  Groups of at most `small_group` values use Spark's exact
-`percentile` directly (bounded memory at that size).
+`percentile` directly (bounded memory at that size); when no group is larger,
+that single aggregation is the whole computation.
 """
 
 from __future__ import annotations
@@ -42,6 +43,14 @@ def exact_percentiles(df: DataFrame, value: str, quantiles, by=("date",),
     v = F.col("_v")
     rows = (df.select(*by, F.col(value).cast("double").alias("_v"))
             .filter(v.isNotNull() & ~F.isnan(v)))
+    # One small action (a count per group) decides whether any group needs the
+    # bounded-state method; a day of a few hundred thousand scores does not.
+    largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= small_group:
+        return rows.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("scores"),
+            *[F.percentile("_v", F.lit(float(q))).alias(n) for q, n in zip(quantiles, names)])
+
     margin = 4.0 / accuracy
     probes = []
     for q in quantiles:

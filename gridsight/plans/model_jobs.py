@@ -178,6 +178,12 @@ def _scored(spark, data_dir, s: Settings, models=None, day=None) -> DataFrame:
 
 
 def anomaly_scores(scored_day: DataFrame, s: Settings) -> DataFrame:
+    """Scores banded by day-wide percentiles.
+
+    The scores are written once before banding: the cut-offs and the join back
+    read them again, and recomputing them would rerun the forests.
+    """
+    scored_day = materialize(scored_day, "scored")
     banded = R.percentile_bands(scored_day, s.high_quantile, s.medium_quantile)
     return banded.select("meter_id", "dt_id", "zone", "date", "score", "risk_level",
                          "is_fraud_groundtruth")
