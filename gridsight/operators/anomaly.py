@@ -239,7 +239,8 @@ def _score_group(pdf_rows: pd.DataFrame, pdf_model: pd.DataFrame) -> pd.DataFram
     return out
 
 
-def score_meters(features: DataFrame, models: DataFrame, rows_per_group: int = 200_000) -> DataFrame:
+def score_meters(features: DataFrame, models: DataFrame,
+                 rows_per_group: int = 200_000) -> DataFrame:
     """Anomaly score in (0, 1] of every row from its transformer's forest (higher = odder).
 
     A transformer's rows are split into ceil(n / rows_per_group) salted groups

@@ -221,7 +221,8 @@ def hybrid_comparison(flags: DataFrame) -> DataFrame:
     counts = []
     for c in names:
         p = F.coalesce(F.col(c), F.lit(False))
-        counts += [F.count_if(actual & p).alias(f"{c}_tp"), F.count_if(~actual & p).alias(f"{c}_fp"),
+        counts += [F.count_if(actual & p).alias(f"{c}_tp"),
+                   F.count_if(~actual & p).alias(f"{c}_fp"),
                    F.count_if(actual & ~p).alias(f"{c}_fn")]
     one = flags.agg(*counts)
     rows = one.select(F.explode(F.array(*[
@@ -232,7 +233,7 @@ def hybrid_comparison(flags: DataFrame) -> DataFrame:
 
 
 def hybrid_flag_quality(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Precision, recall and F1 of the detector, billing-rule and hybrid flags over all meter-days."""
+    """Precision, recall and F1 of the detector, rule and hybrid flags over all meter-days."""
     return hybrid_comparison(hybrid_theft_flags(spark, data_dir, s))
 
 
