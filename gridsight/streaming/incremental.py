@@ -32,7 +32,7 @@ from gridsight.operators.load import hourly_features_from_load, hourly_load
 from gridsight.operators.meters import DAILY_INPUT, meter_daily
 from gridsight.operators.readings import current_readings, split_valid
 from gridsight.schemas import READINGS
-from gridsight.sources.sinks import write_partitioned
+from gridsight.sources.sinks import materialize, write_partitioned
 
 STORED_COLUMNS = [f.name for f in READINGS.fields] + ["date"]
 HOURLY_INPUT = ["dt_id", "zone", "timestamp", "kW", "temp"]
@@ -129,7 +129,8 @@ def refresh_daily(spark: SparkSession, tables: TableSet, dates: list, batch_id:
            .select(*DAILY_INPUT))
     daily = meter_daily(cur, night_hours=s.night_hours_feature, low_kw=s.low_load_kw,
                         longer_than=s.low_run_longer_than, prefix_length=s.peer_prefix_length,
-                        theft_prefix=s.theft_prefix)
+                        theft_prefix=s.theft_prefix,
+                        stage=lambda d: materialize(d, "refresh_daily_measures"))
     _replace_partitions(daily, tables.meter_daily,
                         f"{tables.staging}/meter_daily/batch={int(batch_id)}")
 
