@@ -10,7 +10,9 @@ A streaming query over the landing folder hands each batch of new files to
    batch touches are read and rewritten;
 3. (refresh only) the daily meter features and the hourly transformer load of
    those dates are rebuilt from the merged table, and the hourly feature rows
-   whose lags or same-hour frames reach a touched date are rewritten.
+   whose lags or same-hour frames reach a touched date are rewritten;
+4. (with stored detectors) the anomaly scores and bands of those dates are
+   recomputed from the refreshed features, without refitting.
 
 Every step recomputes its partitions from stored state, so replaying a batch
 after a failure gives the same tables; the stream's checkpoint records which
@@ -28,9 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gridsight.config import DEFAULT, Settings
+from gridsight.operators.anomaly import (KEY, MODEL_SCHEMA, impute_features, score_meters,
+                                        with_outlier_flag)
 from gridsight.operators.load import hourly_features_from_load, hourly_load
 from gridsight.operators.meters import DAILY_INPUT, meter_daily
 from gridsight.operators.readings import current_readings, split_valid
+from gridsight.operators.risk import percentile_bands
 from gridsight.schemas import READINGS
 from gridsight.sources.sinks import materialize, write_partitioned
 
@@ -67,6 +72,10 @@ class TableSet:
     def dt_hourly(self) -> str:
         return f"{self.base}/dt_hourly"
 
+    @property
+    def anomaly_scores(self) -> str:
+        return f"{self.base}/anomaly_scores"
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -171,16 +180,43 @@ def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     return affected
 
 
+def refresh_scores(spark: SparkSession, tables: TableSet, dates: list, batch_id: int,
+                   detectors: DataFrame, s: Settings = DEFAULT) -> None:
+    """Rescore the meter-days of `dates` with stored detectors and reband each date.
+
+    The detectors are a model table as written by the detector fit (forest
+    arrays and training cut-off per transformer); nothing is refitted.  Bands
+    use the percentiles of each whole date, which the date's rows alone decide.
+    """
+    daily = spark.read.parquet(tables.meter_daily).filter(F.col("date").isin(*dates))
+    feats = impute_features(daily)
+    trees = detectors.select(*[f.name for f in MODEL_SCHEMA.fields])
+    scored = with_outlier_flag(score_meters(feats, trees), detectors.select("dt_id", "cutoff"))
+    scored = materialize(scored.join(daily.select(*KEY, "zone", "is_fraud_groundtruth"), KEY,
+                                     "left"), "refresh_scores")
+    banded = percentile_bands(scored, s.high_quantile, s.medium_quantile).select(
+        "meter_id", "dt_id", "zone", "date", "score", "is_pred_anomaly", "risk_level",
+        "is_fraud_groundtruth")
+    _replace_partitions(banded, tables.anomaly_scores,
+                        f"{tables.staging}/anomaly_scores/batch={int(batch_id)}")
+
+
 def ingest_files(stream: DataFrame, tables: TableSet, checkpoint: str,
                  refresh_features: bool = False, dt_master: DataFrame | None = None,
-                 s: Settings = DEFAULT, available_now: bool = True):
-    """Run the file stream into the readings table (and the feature tables).
-
-    With `available_now` the query processes every file present and stops;
-    run it again later (same checkpoint) to pick up files that arrived since.
+                 s: Settings = DEFAULT, available_now: bool = True,
+                 detectors: DataFrame | None = None):
+    """Run the file stream into the readings table (and the feature and score tables).
+
+    With `refresh_features`, the daily and hourly feature tables follow each
+    batch; with `detectors` (a stored detector model table) the anomaly scores
+    of the touched dates are also recomputed.  With `available_now` the query
+    processes every file present and stops; run it again later (same
+    checkpoint) to pick up files that arrived since.
     """
     if refresh_features and dt_master is None:
         raise ValueError("refreshing features needs dt_master")
+    if detectors is not None and not refresh_features:
+        raise ValueError("refreshing scores needs refresh_features")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -188,6 +224,8 @@ def ingest_files(stream: DataFrame, tables: TableSet, checkpoint: str,
         if refresh_features and touched:
             refresh_daily(spark, tables, touched, batch_id, s)
             refresh_hourly(spark, tables, touched, batch_id, dt_master, s)
+            if detectors is not None:
+                refresh_scores(spark, tables, touched, batch_id, detectors, s)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
