@@ -24,6 +24,7 @@ the table, so no job overwrites a path it is reading.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -144,22 +145,52 @@ def refresh_daily(spark: SparkSession, tables: TableSet, dates: list, batch_id:
                         f"{tables.staging}/meter_daily/batch={int(batch_id)}")
 
 
+def _lag_history(hourly_load: DataFrame, dates: list, max_lag: int, frame_days: int,
+                 history_days: int | None) -> DataFrame:
+    """The hourly load rows the features of the touched dates (and later) depend on.
+
+    Row lags reach `max_lag` rows back and same-hour frames `frame_days` days.
+    Reading from `history_days` before the first touched date is exact for a
+    transformer with at least `max_lag` rows in that span; a transformer with
+    fewer (long gaps) and with older rows takes its whole history.  One cheap
+    emptiness check decides whether any does.  `history_days=None` reads all.
+    """
+    if history_days is None:
+        return hourly_load
+    if history_days < frame_days:
+        raise ValueError("history_days must cover the same-hour frame")
+    first = min(dates)
+    start = first - timedelta(days=history_days)
+    recent = hourly_load.filter(F.col("date") >= F.lit(start))
+    enough = (recent.filter(F.col("date") < F.lit(first)).groupBy("dt_id").count()
+              .filter(F.col("count") >= max_lag).select("dt_id"))
+    older = hourly_load.filter(F.col("date") < F.lit(start)).select("dt_id").distinct()
+    need_all = older.join(enough, "dt_id", "left_anti")
+    if need_all.isEmpty():
+        return recent
+    return (recent.join(need_all, "dt_id", "left_anti")
+            .unionByName(hourly_load.join(need_all, "dt_id", "left_semi")))
+
+
 def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id: int,
-                   dt_master: DataFrame, s: Settings = DEFAULT) -> list:
+                   dt_master: DataFrame, s: Settings = DEFAULT,
+                   history_days: int | None = 14) -> list:
     """Rebuild hourly load for `dates`, then every hourly feature date that depends on them.
 
     Row lags and same-hour frames reach back in time, so a touched date also
     changes later rows: those whose lag source (the row `n` rows earlier for the
     transformer) or whose 1..`same_hour_days` day frame falls on a touched date.
     Their dates are found from the small hourly load table (one row per
-    transformer-hour) and rewritten whole.  Returns the rewritten feature dates.
+    transformer-hour) and rewritten whole; only the history those rows depend
+    on is read (see `_lag_history`).  Returns the rewritten feature dates.
     """
     cur = (spark.read.parquet(tables.readings).filter(F.col("date").isin(*dates))
            .select(*HOURLY_INPUT))
     load = hourly_load(cur).withColumn("date", F.to_date("timestamp_hour"))
     _replace_partitions(load, tables.hourly_load,
                         f"{tables.staging}/hourly_load/batch={int(batch_id)}")
-    hist = spark.read.parquet(tables.hourly_load).drop("date")
+    hist = _lag_history(spark.read.parquet(tables.hourly_load), dates, max(s.lags, default=0),
+                        s.same_hour_days, history_days).drop("date")
     w = Window.partitionBy("dt_id").orderBy("timestamp_hour", "zone")
     srcs = [F.to_date(F.lag("timestamp_hour", n).over(w)).alias(f"_src{n}") for n in s.lags]
     hist = hist.select("*", *srcs)

@@ -147,3 +147,31 @@ def test_csv_deliveries_are_read_with_the_declared_schema(spark):
     nan = rows[("M2", datetime(2026, 3, 1, 0, 30))]
     assert nan.kW is None and nan.tamper_type == "neutral_disconnect"
     assert nan.received_at == datetime(2026, 3, 2, 1, 0)
+
+
+def test_bounded_lag_history_gives_the_same_features_as_the_full_history(spark):
+    from datetime import date
+    from gridsight.operators.load import hourly_features_from_load
+    from gridsight.streaming.incremental import _lag_history
+    rows = []
+    for d in range(30):
+        for hr in range(24):
+            t = T0 + timedelta(days=d, hours=hr)
+            rows.append(("D1", "Z1", t, 1.0 + d + hr / 100, 25.0, t.date()))
+            if d < 3 or d >= 24:                      # D2 has a 21-day gap
+                rows.append(("D2", "Z1", t, 2.0 + d + hr / 100, 25.0, t.date()))
+    load = spark.createDataFrame(
+        rows, "dt_id string, zone string, timestamp_hour timestamp_ntz, mw double, temp double, "
+              "date date")
+    touched = [date(2026, 3, 27)]
+    part = _lag_history(load, touched, 168, 7, 14)
+    counts = {r.dt_id: r["count"] for r in part.groupBy("dt_id").count().collect()}
+    assert counts == {"D1": (30 - 12) * 24, "D2": 9 * 24}    # D1 from day 13, D2 whole
+    dts = spark.createDataFrame([("D1", "Z1", 12.9, 77.5, "F1", 500.0),
+                                 ("D2", "Z1", 12.9, 77.5, "F1", 500.0)],
+                                "dt_id string, zone string, lat double, long double, "
+                                "feeder_id string, capacity_kW double")
+    on_or_after = F.col("timestamp_hour") >= F.lit(datetime(2026, 3, 27))
+    got = hourly_features_from_load(part.drop("date"), dts).filter(on_or_after)
+    want = hourly_features_from_load(load.drop("date"), dts).filter(on_or_after)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
