@@ -7,8 +7,9 @@ import os
 from pyspark.sql import SparkSession
 
 # Session settings the jobs rely on: a fixed UTC zone (reading times carry no
-# zone), adaptive execution for runtime re-planning and skew splitting, and no
-# web UI.
+# zone), adaptive execution for runtime re-planning and skew splitting, RocksDB
+# state for the streaming windows (their state holds every open reading; RocksDB
+# keeps it off the heap and commits only changes), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
