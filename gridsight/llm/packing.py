@@ -231,7 +231,11 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS)
             .mapInArrow(assign, PIECES + ", sequence_id long, offset long"))
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer file in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return pack(corpus(spark, folder), path)
+    return pack(corpus(spark, folder), vocabulary_path())
