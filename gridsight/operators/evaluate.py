@@ -94,20 +94,21 @@ def feature_baseline_report(hourly: DataFrame, daily: DataFrame, test_start,
 
 
 def cumulative_from_top(values: DataFrame, score: str, sums: list[str], by=("date",),
-                        buckets: int = 64) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     """For every distinct score, the sums of `sums` over rows with a score at or above it.
 
     An exact running total in descending score order that never puts a whole
     group in one task: approximate quantiles cut the scores into `buckets`
-    ranges (equal scores always share a range), bucket totals are accumulated
+    (default: the shuffle partition count) ranges (equal scores always share a range), bucket totals are accumulated
     over the few bucket rows, and each range adds its own running total to its
     offset.  Returns one row per (by..., score) with the accumulated columns.
     """
     by = list(by)
+    buckets = buckets or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_score = values.groupBy(*by, score).agg(*[F.sum(c).alias(c) for c in sums])
-    qs = [i / buckets for i in range(1, buckets)]
+    qs = [i / buckets for i in range(1, max(buckets, 2))]
     cuts = per_score.groupBy(*by).agg(
-        F.percentile_approx(score, F.array(*[F.lit(q) for q in qs]), 10000).alias("_cuts"))
+        F.percentile_approx(score, F.array(*[F.lit(q) for q in qs]), 100 * max(buckets, 2)).alias("_cuts"))
     bucketed = (per_score.join(cuts, by, "left")
                 .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col(score))))
                 .drop("_cuts"))

@@ -20,15 +20,12 @@ BUCKET = "_group_bucket"
 
 
 def model_partitions(df: DataFrame) -> int:
-    """`gridsight.model.partitions` if set, else the shuffle partition count capped at
-    twice the cluster's default parallelism (CPU-bound groups need no more tasks
-    than that to keep every core busy)."""
+    """`gridsight.model.partitions` if set, else the shuffle partition count."""
     spark = df.sparkSession
     explicit = spark.conf.get("gridsight.model.partitions", None)
     if explicit:
         return int(explicit)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_groups(df: DataFrame, *keys: str) -> GroupedData:

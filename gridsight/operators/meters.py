@@ -49,18 +49,6 @@ def with_low_run_position(current: DataFrame, below: float = 0.05) -> DataFrame:
             .drop("_rn", "_low"))
 
 
-def low_load_runs(current: DataFrame, below: float = 0.05, longer_than: int = 16) -> DataFrame:
-    """`zero_hours` per (meter_id, date): the number of low-load runs longer than `longer_than`.
-
-    Despite its name the measure counts runs, not hours (see
-    `with_low_run_position` for what a run is).  Meter-days without such a run
-    are absent.  Expects a `date` column.
-    """
-    pos = with_low_run_position(current.select("meter_id", "date", "timestamp", "kW"), below)
-    return (pos.filter(F.col("_run_pos") == longer_than + 1)
-            .groupBy("meter_id", "date").agg(F.count(F.lit(1)).alias("zero_hours")))
-
-
 def daily_usage(current: DataFrame, night_hours=(0, 6), slot_hours: float = 0.25,
                 billing_days: float = 30.0, runs_longer_than: int | None = None) -> DataFrame:
     """The daily measures per (meter_id, dt_id, date).
@@ -151,6 +139,9 @@ def meter_daily(current: DataFrame, night_hours=(0, 6), low_kw: float = 0.05,
     rows = with_low_run_position(current.withColumn("date", F.to_date("timestamp")), low_kw)
     daily = with_meter_ratios(daily_usage(rows, night_hours=night_hours,
                                           runs_longer_than=longer_than))
+    # A run is counted where it gets long; the meter's other transformers have it too.
+    meter_day = Window.partitionBy("meter_id", "date")
+    daily = daily.withColumn("zero_hours", F.sum("zero_hours").over(meter_day))
     if stage is not None:
         daily = stage(daily)
     daily = with_label(with_peer_zscore(daily, prefix_length), theft_prefix)

@@ -113,21 +113,23 @@ def threshold_events(thresholds: DataFrame) -> DataFrame:
                              F.lit(None).cast("boolean").alias("is_fraud"))
 
 
-def global_position(df: DataFrame, order_col: str, tie_col: str, buckets: int = 64,
+def global_position(df: DataFrame, order_col: str, tie_col: str, buckets: int | None = None,
                     name: str = "position") -> DataFrame:
     """1-based position in descending (order_col, tie_col) order, computed without
     moving the table into one task.
 
-    Approximate quantiles of `order_col` cut the rows into ranges (equal values
+    Approximate quantiles of `order_col` cut the rows into `buckets` ranges (default: the
+    shuffle partition count) (equal values
     share a range); each range is numbered by a window of its own and shifted by
     the number of rows in the ranges above it, which is a running total over a
     handful of range rows.  `(order_col, tie_col)` must identify a row.
     """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.unix_micros(F.col(order_col).cast("timestamp")) \
         if dict(df.dtypes)[order_col].startswith("timestamp") else F.col(order_col)
     keyed = df.withColumn("_key", key.cast("double"))
-    qs = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.agg(F.percentile_approx("_key", F.array(*[F.lit(q) for q in qs]), 10000)
+    qs = [i / buckets for i in range(1, max(buckets, 2))]
+    cuts = keyed.agg(F.percentile_approx("_key", F.array(*[F.lit(q) for q in qs]), 100 * max(buckets, 2))
                      .alias("_cuts"))
     # `cuts` has exactly one row; the constant key attaches it to every row.
     bucketed = (keyed.withColumn("_k", F.lit(0)).join(cuts.withColumn("_k", F.lit(0)), "_k")

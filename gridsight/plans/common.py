@@ -17,6 +17,12 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
+def reading_dates(spark: SparkSession, data_dir: str) -> list:
+    """The dates that the readings cover; as many as the calendar has."""
+    days = readings(spark, data_dir).select(F.to_date("timestamp").alias("date")).distinct()
+    return sorted(r[0] for r in days.collect() if r[0] is not None)
+
+
 def current(spark: SparkSession, data_dir: str, columns, start=None, end=None) -> DataFrame:
     """Current readings restricted to `columns` (and optionally a time range).
 

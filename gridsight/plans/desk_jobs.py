@@ -10,10 +10,15 @@ from gridsight.operators import operations as O
 from gridsight.operators import risk as R
 from gridsight.plans.common import daily_features
 from gridsight.session import warehouse_dir
-from gridsight.sources.sinks import append_table, write_snapshot
+from gridsight.sources.sinks import append_new, write_snapshot
 from gridsight.sources.tables import read_roster, read_table
 
 
+def log_actions(events: DataFrame, base: str) -> None:
+    """Append the entries that the audit log below `base` does not hold yet."""
+    append_new(events.select(*O.AUDIT_COLUMNS), f"{base}/audit_log", O.AUDIT_COLUMNS)
+
+
 def dispatch_inspection_sms(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
                             out_dir: str | None = None, publish: bool = True) -> DataFrame:
     """Crew and SMS text for every inspection request.
@@ -29,8 +34,8 @@ def dispatch_inspection_sms(spark: SparkSession, data_dir: str, s: Settings = DE
         base = out_dir or warehouse_dir(spark)
         requests = read_table(spark, data_dir, "dispatch_requests").select(
             "request_id", "requested_by")
-        append_table(sent, f"{base}/sms_outbox")
-        append_table(O.dispatch_events(sent.join(requests, "request_id")), f"{base}/audit_log")
+        append_new(sent, f"{base}/sms_outbox", ["request_id"])
+        log_actions(O.dispatch_events(sent.join(requests, "request_id")), base)
     return sent
 
 
@@ -42,7 +47,7 @@ def apply_roster_changes(spark: SparkSession, data_dir: str, s: Settings = DEFAU
     if publish:
         base = out_dir or warehouse_dir(spark)
         path = write_snapshot(roster, f"{base}/roster")
-        append_table(O.roster_change_events(changes), f"{base}/audit_log")
+        log_actions(O.roster_change_events(changes), base)
         return spark.read.parquet(path)
     return roster
 
@@ -53,8 +58,8 @@ def audit_trail(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> Da
 
 
 def derive_audit_events(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
-                        out_dir: str | None = None, publish: bool = False) -> DataFrame:
-    """Audit entries for every recorded desk action; appended to the log when asked."""
+                        out_dir: str | None = None, publish: bool = True) -> DataFrame:
+    """Audit entries for every recorded desk action; appended to the log unless it has them."""
     t = lambda name: read_table(spark, data_dir, name)
     sent = O.dispatch(t("dispatch_requests"), t("meter_master"), read_roster(spark, data_dir),
                       s.unknown_zone, s.default_crew_name, s.default_crew_phone)
@@ -69,7 +74,7 @@ def derive_audit_events(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
         rows = rows.select(F.lit(source).alias("source"), *O.AUDIT_COLUMNS)
         events = rows if events is None else events.unionByName(rows)
     if publish:
-        append_table(events, f"{out_dir or warehouse_dir(spark)}/audit_log")
+        log_actions(events.drop("source"), out_dir or warehouse_dir(spark))
     return events
 
 

@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsight.config import DEFAULT, Settings
 from gridsight.operators import readings as RD
 from gridsight.plans.common import readings
 from gridsight.schemas import READINGS
 from gridsight.session import warehouse_dir
-from gridsight.sources.sinks import write_partitioned
+from gridsight.sources.sinks import append_new
 from gridsight.sources.tables import read_table
+from gridsight.streaming.incremental import merge_readings
 
 INGESTED_COLUMNS = [f.name for f in READINGS.fields] + ["date"]
 
 
-def ingest_batch(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
+def ingest_batch(raw: DataFrame, table_path: str, quarantine_path: str) -> list:
     """Validate one delivery, quarantine bad rows, write current readings by date.
 
-    Only the dates present in the delivery are overwritten.  Running it again
-    on the same files gives the same table.
+    Stored readings stay unless the delivery has a later version.  Running it
+    again on the same files changes neither table.  Returns the delivery's dates.
     """
     current, bad = RD.clean_readings(raw)
-    bad.write.mode("append").parquet(quarantine_path)
-    write_partitioned(current.select(*INGESTED_COLUMNS), table_path, spread_by="meter_id")
+    append_new(bad, quarantine_path, bad.columns)
+    return merge_readings(current.select(*INGESTED_COLUMNS), table_path, f"{table_path}_staging")
 
 
 def ingest_readings(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
@@ -31,8 +33,8 @@ def ingest_readings(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
     """Load readings with the declared schema into a date-partitioned current table."""
     base = out_dir or warehouse_dir(spark)
     table, quarantine = f"{base}/readings_current", f"{base}/readings_quarantine"
-    ingest_batch(readings(spark, data_dir), table, quarantine)
-    return spark.read.parquet(table).select(*INGESTED_COLUMNS)
+    dates = ingest_batch(readings(spark, data_dir), table, quarantine)
+    return spark.read.parquet(table).filter(F.col("date").isin(*dates)).select(*INGESTED_COLUMNS)
 
 
 def late_arrivals_by_date(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:

@@ -13,7 +13,7 @@ from gridsight.config import DEFAULT, Settings
 from gridsight.operators import meters as M
 from gridsight.operators import risk as R
 from gridsight.operators.readings import current_readings
-from gridsight.plans.common import current, daily_features, readings
+from gridsight.plans.common import current, daily_features, reading_dates, readings
 from gridsight.session import warehouse_dir
 from gridsight.sources.sinks import write_partitioned
 from gridsight.sources.tables import read_table
@@ -21,11 +21,11 @@ from gridsight.sources.tables import read_table
 
 def build_meter_daily(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
                       out_path: str | None = None) -> DataFrame:
-    """Build and publish the daily meter feature table, partitioned by date."""
+    """Build and publish the daily meter features, partitioned by date; returns the dates built."""
     path = out_path or f"{warehouse_dir(spark)}/meter_daily"
-    write_partitioned(daily_features(spark, data_dir, s), path, spread_by="meter_id")
-    cols = M.METER_DAILY_COLUMNS
-    return spark.read.parquet(path).select(*cols)
+    write_partitioned(daily_features(spark, data_dir, s), path)
+    own = F.col("date").isin(*reading_dates(spark, data_dir))
+    return spark.read.parquet(path).filter(own).select(*M.METER_DAILY_COLUMNS)
 
 
 def daily_loss_ranking(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:

@@ -21,7 +21,7 @@ from gridsight.operators import risk as R
 from gridsight.operators.operations import feedback_labels
 from gridsight.plans.common import daily_features, hourly_features
 from gridsight.session import warehouse_dir
-from gridsight.sources.sinks import materialize
+from gridsight.sources.sinks import materialize, read_or_none
 from gridsight.sources.tables import read_table
 
 
@@ -305,15 +305,10 @@ def nightly_scoring_from_saved_models(spark: SparkSession, data_dir: str, s: Set
     """
     base = out_dir or warehouse_dir(spark)
     fpath, dpath = model_path(spark, "forecast", base), model_path(spark, "detector", base)
-    try:
-        f_models = load_models(spark, fpath)
-        f_models.schema
-    except Exception:
+    f_models, d_models = read_or_none(spark, fpath), read_or_none(spark, dpath)
+    if f_models is None:
         f_models = _fit_forecast(spark, forecast_rows(spark, data_dir, s), s, fpath)
-    try:
-        d_models = load_models(spark, dpath)
-        d_models.schema
-    except Exception:
+    if d_models is None:
         feats, _ = detector_inputs(spark, data_dir, s)
         d_models = _fit_detect(spark, feats, s, dpath)
     day = s.scoring_day.isoformat()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridsight.config import DEFAULT, Settings
 from gridsight.operators import load as L
 from gridsight.operators import risk as R
-from gridsight.plans.common import current, hourly_features, hourly_features_on
+from gridsight.plans.common import current, hourly_features, hourly_features_on, reading_dates
 from gridsight.schemas import DT_HOURLY_COLUMNS
 from gridsight.session import warehouse_dir
 from gridsight.sources.sinks import write_json_records, write_partitioned
@@ -17,11 +17,12 @@ from gridsight.sources.tables import read_table
 
 def build_dt_hourly(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
                     out_path: str | None = None) -> DataFrame:
-    """Build and publish the hourly transformer feature table, partitioned by date."""
+    """Build and publish the hourly transformer features, partitioned by date; returns the dates built."""
     path = out_path or f"{warehouse_dir(spark)}/dt_hourly"
     feats = hourly_features(spark, data_dir, s).withColumn("date", F.to_date("timestamp_hour"))
     write_partitioned(feats, path)
-    return spark.read.parquet(path).select(*DT_HOURLY_COLUMNS)
+    own = F.col("date").isin(*reading_dates(spark, data_dir))
+    return spark.read.parquet(path).filter(own).select(*DT_HOURLY_COLUMNS)
 
 
 def dt_rated_capacity(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:

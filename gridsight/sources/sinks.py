@@ -6,27 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "date",
-                      spread_by: str | None = None, files_per_partition: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Write a feature table partitioned by `partition_col`.
 
     Only the partitions present in `df` are replaced (dynamic partition
     overwrite), so a refresh of three dates leaves the other dates untouched.
-    Rows are clustered by the partition column so every task writes few files.
-    With `spread_by`, each partition is also split into `files_per_partition`
-    hash buckets of that key (default: the session's
-    `gridsight.write.filesPerPartition`, else 4), so one large date is written
-    by several tasks instead of one.
+    Rows are clustered by the partition column, and adaptive execution splits a
+    large date into tasks of `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
     """
-    if spread_by:
-        n = files_per_partition or int(df.sparkSession.conf.get(
-            "gridsight.write.filesPerPartition", "4"))
-        bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(n))
-        out = df.repartition(F.col(partition_col), bucket)
-    else:
-        out = df.repartition(partition_col)
+    out = df.hint("rebalance", partition_col)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -49,6 +40,29 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose `keys` the table at `path` does not hold yet.
+
+    A job that logs what it did can then be run again without logging it twice.
+    """
+    stored = read_or_none(df.sparkSession, path)
+    if stored is not None:
+        old = stored.select(*[F.col(k).alias(f"_old_{k}") for k in keys]).distinct()
+        same = [df[k].eqNullSafe(old[f"_old_{k}"]) for k in keys]
+        df = df.join(old, same, "left_anti")
+    append_table(df, path)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if there is none yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to an append-only table (audit log, feedback, outbox)."""
     df.write.mode("append").parquet(path)
@@ -82,6 +96,8 @@ def write_csv_file(df: DataFrame, path: str, order_by: list | None = None) -> No
         .option("encoding", "UTF-8")
         .option("quoteAll", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 

@@ -18,17 +18,18 @@ Every step recomputes its partitions from stored state, so replaying a batch
 after a failure gives the same tables; the stream's checkpoint records which
 files and batches are done, so a restart resumes after the last finished batch.
 A merged partition is first written to a staging folder and then copied over
-the table, so no job overwrites a path it is reading.
+the table, so no job overwrites a path it is reading, and a copy that was cut
+short is completed before the next batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gridsight.config import DEFAULT, Settings
 from gridsight.operators.anomaly import (KEY, MODEL_SCHEMA, impute_features, score_meters,
@@ -38,7 +39,7 @@ from gridsight.operators.meters import DAILY_INPUT, meter_daily
 from gridsight.operators.readings import current_readings, split_valid
 from gridsight.operators.risk import percentile_bands
 from gridsight.schemas import READINGS
-from gridsight.sources.sinks import materialize, write_partitioned
+from gridsight.sources.sinks import append_table, materialize, read_or_none, write_partitioned
 
 STORED_COLUMNS = [f.name for f in READINGS.fields] + ["date"]
 HOURLY_INPUT = ["dt_id", "zone", "timestamp", "kW", "temp"]
@@ -78,15 +79,6 @@ class TableSet:
         return f"{self.base}/anomaly_scores"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _dates(df: DataFrame, col: str = "date") -> list:
     """Distinct dates of a batch.  Bounded by the calendar, not by the data size;
     used as literal partition filters so scans prune to those folders."""
@@ -96,34 +88,73 @@ def _dates(df: DataFrame, col: str = "date") -> list:
 def _replace_partitions(df: DataFrame, path: str, staging: str) -> None:
     """Replace the date partitions present in `df` in the table at `path`.
 
-    `df` may read from `path`; it is written to `staging` first, so the final
-    overwrite reads only the staged copy.
+    `df` may read from `path`; it is first written to a folder of its own below
+    `staging`, and the final overwrite reads only that copy.  A journal beside the
+    copies notes when one is complete and when it has been published, so that
+    `finish_publishing` can complete an overwrite that was cut short.
     """
-    df.write.mode("overwrite").partitionBy("date").parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
-    write_partitioned(staged.select(*df.columns), path, spread_by="meter_id"
-                      if "meter_id" in df.columns else None)
+    spark = df.sparkSession
+    copy = uuid.uuid4().hex
+    df.write.partitionBy("date").parquet(f"{staging}/{copy}")
+    _note(spark, staging, copy, "complete")
+    _publish(spark, path, staging, copy)
 
 
-def upsert_readings(batch: DataFrame, batch_id: int, tables: TableSet) -> list:
-    """Merge one batch of raw rows into the readings table; returns the dates it touched."""
-    spark = batch.sparkSession
-    valid, bad = split_valid(batch.select(*[f.name for f in READINGS.fields]))
-    (bad.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite").parquet(f"{tables.quarantine}/batch={int(batch_id)}"))
-    new = current_readings(valid).withColumn("date", F.to_date("timestamp"))
-    new = new.select(*STORED_COLUMNS).persist()
+def _note(spark: SparkSession, staging: str, copy: str, state: str) -> None:
+    entry = spark.range(1).select(F.lit(copy).alias("copy"), F.lit(state).alias("state"),
+                                  F.current_timestamp().alias("at"))
+    append_table(entry, f"{staging}/journal")
+
+
+def _publish(spark: SparkSession, path: str, staging: str, copy: str) -> None:
+    write_partitioned(spark.read.parquet(f"{staging}/{copy}"), path)
+    _note(spark, staging, copy, "published")
+
+
+def finish_publishing(spark: SparkSession, path: str, staging: str) -> None:
+    """Publish the copy whose overwrite of `path` was interrupted, if there is one.
+
+    An overwrite that stops halfway leaves dates missing in the table; the
+    complete copy still has them.  Only the latest copy can be unfinished, as
+    every batch starts with this step.
+    """
+    journal = read_or_none(spark, f"{staging}/journal")
+    if journal is None:
+        return
+    last = (journal.groupBy("copy").agg(F.min("at").alias("at"), F.max("state").alias("state"))
+            .orderBy(F.desc("at")).first())
+    if last["state"] == "complete":
+        _publish(spark, path, staging, last["copy"])
+
+
+def merge_readings(new: DataFrame, path: str, staging: str) -> list:
+    """Merge current readings (`STORED_COLUMNS`) into the table at `path`; returns their dates.
+
+    Stored readings of those dates stay unless `new` has a later version.
+    """
+    spark = new.sparkSession
+    finish_publishing(spark, path, staging)
     touched = _dates(new)
     if not touched:
-        new.unpersist()
         return touched
-    existing = _read_or_none(spark, tables.readings)
+    existing = read_or_none(spark, path)
     rows = new
     if existing is not None:
         old = existing.filter(F.col("date").isin(*touched)).select(*STORED_COLUMNS)
         rows = current_readings(old.unionByName(new).drop("date")).withColumn(
             "date", F.to_date("timestamp")).select(*STORED_COLUMNS)
-    _replace_partitions(rows, tables.readings, f"{tables.staging}/readings/batch={int(batch_id)}")
+    _replace_partitions(rows, path, staging)
+    return touched
+
+
+def upsert_readings(batch: DataFrame, batch_id: int, tables: TableSet) -> list:
+    """Merge one batch of raw rows into the readings table; returns the dates it touched."""
+    valid, bad = split_valid(batch.select(*[f.name for f in READINGS.fields]))
+    (bad.withColumn("batch_id", F.lit(int(batch_id)))
+        .write.mode("overwrite").parquet(f"{tables.quarantine}/batch={int(batch_id)}"))
+    new = current_readings(valid).withColumn("date", F.to_date("timestamp"))
+    new = new.select(*STORED_COLUMNS).persist()
+    touched = merge_readings(new, tables.readings, f"{tables.staging}/readings")
     new.unpersist()
     return touched
 
@@ -142,7 +173,7 @@ def refresh_daily(spark: SparkSession, tables: TableSet, dates: list, batch_id:
                         theft_prefix=s.theft_prefix,
                         stage=lambda d: materialize(d, "refresh_daily_measures"))
     _replace_partitions(daily, tables.meter_daily,
-                        f"{tables.staging}/meter_daily/batch={int(batch_id)}")
+                        f"{tables.staging}/meter_daily")
 
 
 def _lag_history(hourly_load: DataFrame, dates: list, max_lag: int, frame_days: int,
@@ -178,8 +209,8 @@ def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     """Rebuild hourly load for `dates`, then every hourly feature date that depends on them.
 
     Row lags and same-hour frames reach back in time, so a touched date also
-    changes later rows: those whose lag source (the row `n` rows earlier for the
-    transformer) or whose 1..`same_hour_days` day frame falls on a touched date.
+    changes later rows: those with a touched date between them and their lag source
+    (the row `n` rows earlier for the transformer), and those whose 1..`same_hour_days` day frame falls on a touched date.
     Their dates are found from the small hourly load table (one row per
     transformer-hour) and rewritten whole; only the history those rows depend
     on is read (see `_lag_history`).  Returns the rewritten feature dates.
@@ -188,7 +219,7 @@ def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id:
            .select(*HOURLY_INPUT))
     load = hourly_load(cur).withColumn("date", F.to_date("timestamp_hour"))
     _replace_partitions(load, tables.hourly_load,
-                        f"{tables.staging}/hourly_load/batch={int(batch_id)}")
+                        f"{tables.staging}/hourly_load")
     hist = _lag_history(spark.read.parquet(tables.hourly_load), dates, max(s.lags, default=0),
                         s.same_hour_days, history_days).drop("date")
     w = Window.partitionBy("dt_id").orderBy("timestamp_hour", "zone")
@@ -198,8 +229,11 @@ def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id:
                                       keep=[f"_src{n}" for n in s.lags])
     day = F.to_date("timestamp_hour")
     hit = day.isin(*dates)
+    changed = F.array(*[F.lit(d) for d in dates])
     for n in s.lags:
-        hit = hit | F.col(f"_src{n}").isin(*dates)
+        # An hour added or removed between a row and its lag's source moves the source.
+        since = F.col(f"_src{n}")
+        hit = hit | F.exists(changed, lambda d: (d <= day) & (since.isNull() | (d >= since)))
     for k in range(1, s.same_hour_days + 1):
         hit = hit | F.date_sub(day, k).isin(*dates)
     feats = feats.withColumn("date", day)
@@ -207,7 +241,7 @@ def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     if affected:
         out = feats.filter(F.col("date").isin(*affected)).drop(*[f"_src{n}" for n in s.lags])
         _replace_partitions(out, tables.dt_hourly,
-                            f"{tables.staging}/dt_hourly/batch={int(batch_id)}")
+                            f"{tables.staging}/dt_hourly")
     return affected
 
 
@@ -229,7 +263,7 @@ def refresh_scores(spark: SparkSession, tables: TableSet, dates: list, batch_id:
         "meter_id", "dt_id", "zone", "date", "score", "is_pred_anomaly", "risk_level",
         "is_fraud_groundtruth")
     _replace_partitions(banded, tables.anomaly_scores,
-                        f"{tables.staging}/anomaly_scores/batch={int(batch_id)}")
+                        f"{tables.staging}/anomaly_scores")
 
 
 def ingest_files(stream: DataFrame, tables: TableSet, checkpoint: str,

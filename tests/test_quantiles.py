@@ -35,16 +35,16 @@ def test_large_groups_with_ties_nulls_and_small_groups(spark):
          .otherwise(F.rand(11)).alias("v"))
     tiny = spark.createDataFrame([(10, 0.3), (11, 0.1), (11, 0.9), (12, float("nan")),
                                   (12, 0.7)], "g long, v double")
-    check(base.unionByName(tiny), accuracy=500, small_group=50)
+    check(base.unionByName(tiny), accuracy=500)
 
 
 def test_one_value_holding_a_third_of_the_rows(spark):
     df = spark.range(30000).select(F.lit(1).alias("g"),
                                    F.when(F.col("id") < 10000, F.lit(0.99))
                                    .otherwise(F.col("id") / 30000.0).alias("v"))
-    check(df, accuracy=500, small_group=50)
+    check(df, accuracy=500)
 
 
 def test_all_scores_tied(spark):
     df = spark.range(5000).select(F.lit(1).alias("g"), F.lit(0.42).alias("v"))
-    check(df, accuracy=500, small_group=50)
+    check(df, accuracy=500)
