@@ -196,11 +196,16 @@ def components(edges: DataFrame) -> DataFrame:
 def links_between(groups: DataFrame) -> DataFrame:
     """Step 4: enough links (`a`, `b`) to connect every component of groups."""
     allowed = F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100) + 1 - F.col("own")
-    entries = written(
-        groups.where(allowed > 0).select("set", "n", "own", F.posexplode(F.slice("shingles", F.lit(1), allowed.cast("int"))))
-        .select(F.col("col").alias("shingle"), F.struct(
-            (F.col("own") / F.col("n")).alias("odd"), "set", "n", (F.col("own") + F.col("pos")).alias("place")).alias("x")),
-        "entries")
+    entries = (groups.where(allowed > 0)
+               .select("set", "n", "own", F.posexplode(F.slice("shingles", F.lit(1), allowed.cast("int"))))
+               .select(F.col("col").alias("shingle"), F.struct((F.col("own") / F.col("n")).alias("odd"), "set", "n",
+                                                               (F.col("own") + F.col("pos")).alias("place")).alias("x")))
+    # The smallest set of a list tells how far up a shingle must stand to matter in it: among
+    # sets of one size, in the first seventh instead of the first quarter.
+    smallest = entries.groupBy("shingle").agg(F.min("x.n").alias("smallest"), F.count("*").alias("size")).where("size > 1")
+    least = _least_shared(F.col("x.n"), F.greatest("smallest", F.col("x.n") * SIMILAR_PERCENT / 100))
+    entries = written(entries.join(smallest, "shingle").where(F.col("x.place") <= F.col("x.n") - least)
+                      .select("shingle", "x"), "entries")
     links = groups.sparkSession.createDataFrame([], "a long, b long")
     rows = entries.count()
     while True:
