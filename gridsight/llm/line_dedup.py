@@ -23,9 +23,13 @@ from gridsight.llm.common import WORD, corpus, replace_text, written
 PASSAGE_WORDS = 50
 RUN_WORDS = 15
 
-# Documents in order: by id, then by a hash of the text where an id comes twice.
-# Rows with the same id and text are one document and are treated alike.
-_KEY = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+
+def _key() -> Column:
+    """Documents in order: by id, then by a hash of the text where an id comes twice.
+
+    Rows with the same id and text are one document and are treated alike.
+    """
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def line_table(docs: DataFrame) -> DataFrame:
                         (F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1).alias("words"),
                         bare.rlike(WORD).alias("filled"))
     lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["filled"])
-    return docs.select(_KEY, lines.alias("lines")).where("size(lines) > 0").dropDuplicates(["key"])
+    return docs.select(_key(), lines.alias("lines")).where("size(lines) > 0").dropDuplicates(["key"])
 
 
 def fingerprints(lines: DataFrame, passage_words: int, run_words: int) -> DataFrame:
@@ -100,7 +104,7 @@ def dedup_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_words:
     """
     ranges = repeated_lines(docs, passage_words, run_words)
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.exists("ranges", lambda r: i.between(r["a"], r["z"])))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _KEY)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _key())
     text = F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     out = rows.join(ranges, "key", "left").select("row.*", text.alias("_kept_text"))
     return replace_text(out, F.col("_kept_text")).drop("_kept_text")

@@ -19,8 +19,10 @@ from pyspark.sql.window import Window
 
 from gridsight.llm.common import SPACE, WORD, corpus, replace_text, running_total, word_count
 
-# Source names are kept apart from a missing source by a leading mark.
-_QUEUE = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+
+def _queue() -> Column:
+    """The source's name behind a mark that keeps it apart from a missing source."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3),
@@ -66,7 +68,7 @@ def schedule(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_passes: in
     agree, as the order is a hash of id and text.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col("source"), _QUEUE.alias("queue"), word_count(F.col("text")).alias("size"),
+                       F.col("source"), _queue().alias("queue"), word_count(F.col("text")).alias("size"),
                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffled"))
     targets = source_targets(rows.select("queue", "source", "size"), weights, max_passes)
     rows = running_total(rows.drop("source"), "queue", "shuffled", "size", "before").join(targets, "queue")

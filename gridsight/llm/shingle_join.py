@@ -207,31 +207,35 @@ def links_between(groups: DataFrame) -> DataFrame:
     entries = written(entries.join(smallest, "shingle").where(F.col("x.place") <= F.col("x.n") - least)
                       .select("shingle", "x"), "entries")
     links = groups.sparkSession.createDataFrame([], "a long, b long")
-    rows = entries.count()
+    affordable = 4 * entries.count()
     while True:
         found = components(links)
         placed = (entries.join(found, entries["x.set"] == found["set"], "left")
                   .select("shingle", "x", F.coalesce("component", "x.set").alias("at")))
-        # Lists within one component need no more comparisons.
-        lists = placed.groupBy("shingle").agg(F.min("x").alias("leader"), F.min("at").alias("low"),
-                                              F.max("at").alias("high"), F.count("*").alias("size")).where("low != high")
-        lists = written(lists.select("shingle", "leader", "size"), "lists")
-        pairs = lists.agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0
+        # Only sets outside a list's largest component still have to be compared with the others.
+        sizes = placed.groupBy("shingle", "at").agg(F.count("*").alias("n"), F.min("x").alias("first"))
+        lists = sizes.groupBy("shingle").agg(F.min("first").alias("leader"), F.sum("n").alias("size"),
+                                             F.max(F.struct("n", "at")).alias("main"))
+        lists = written(lists.where("size > main.n"), "lists")
+        pairs = lists.agg(F.sum((F.col("size") - F.col("main.n")) * F.col("size"))).first()[0]
         if not pairs:
             return links
         placed = written(placed.join(lists, "shingle"), "placed")
-        last = pairs <= 4 * rows
+        last = pairs <= affordable
         if last:
-            other = placed.select("shingle", F.col("x").alias("y"), F.col("at").alias("y_at"))
-            compared = placed.join(other, "shingle").where((F.col("x.set") < F.col("y.set")) & (F.col("at") != F.col("y_at")))
-            compared = compared.where(_possible("x", "y")).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+            outside = placed.where(F.col("at") != F.col("main.at")).select(
+                "shingle", F.col("x").alias("y"), F.col("at").alias("y_at"))
+            compared = placed.join(outside, "shingle").where(F.col("at") != F.col("y_at")).where(_possible("x", "y"))
+            compared = compared.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
         else:
             compared = placed.where(F.col("x.set") != F.col("leader.set")).where(_possible("x", "leader")).select(
                 F.col("x.set").alias("a"), F.col("leader.set").alias("b"))
         links = written(links.union(_verified(compared.distinct(), groups)), "links")
         if last:
             return links
-        # Every leader has been compared with its whole list.
+        # Every leader has been compared with its whole list.  Rounds that join little are not
+        # repeated for long: each one allows twice the pairs.
+        affordable *= 2
         entries = placed.where(F.col("x.set") != F.col("leader.set")).select("shingle", "x")
 
 
