@@ -193,8 +193,8 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def links_between(groups: DataFrame) -> DataFrame:
-    """Step 4: enough links (`a`, `b`) to connect every component of groups."""
+def connected_groups(groups: DataFrame) -> DataFrame:
+    """Step 4: `set` and `component` for every group that is linked with another."""
     allowed = F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100) + 1 - F.col("own")
     entries = (groups.where(allowed > 0)
                .select("set", "n", "own", F.posexplode(F.slice("shingles", F.lit(1), allowed.cast("int"))))
@@ -207,9 +207,9 @@ def links_between(groups: DataFrame) -> DataFrame:
     entries = written(entries.join(smallest, "shingle").where(F.col("x.place") <= F.col("x.n") - least)
                       .select("shingle", "x"), "entries")
     links = groups.sparkSession.createDataFrame([], "a long, b long")
+    found = groups.sparkSession.createDataFrame([], "set long, component long")
     affordable = 4 * entries.count()
     while True:
-        found = components(links)
         placed = (entries.join(found, entries["x.set"] == found["set"], "left")
                   .select("shingle", "x", F.coalesce("component", "x.set").alias("at")))
         # Only sets outside a list's largest component still have to be compared with the others.
@@ -219,7 +219,7 @@ def links_between(groups: DataFrame) -> DataFrame:
         lists = written(lists.where("size > main.n"), "lists")
         pairs = lists.agg(F.sum((F.col("size") - F.col("main.n")) * F.col("size"))).first()[0]
         if not pairs:
-            return links
+            return found
         placed = written(placed.join(lists, "shingle"), "placed")
         last = pairs <= affordable
         if last:
@@ -231,8 +231,9 @@ def links_between(groups: DataFrame) -> DataFrame:
             compared = placed.where(F.col("x.set") != F.col("leader.set")).where(_possible("x", "leader")).select(
                 F.col("x.set").alias("a"), F.col("leader.set").alias("b"))
         links = written(links.union(_verified(compared.distinct(), groups)), "links")
+        found = components(links)
         if last:
-            return links
+            return found
         # Every leader has been compared with its whole list.  Rounds that join little are not
         # repeated for long: each one allows twice the pairs.
         affordable *= 2
@@ -251,7 +252,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     members = written(memberships(docs), "members")
     chosen = written(groups_with_neighbours(docs, members), "chosen")
     groups = written(ordered_groups(docs, chosen), "groups")
-    found = components(links_between(groups))
+    found = connected_groups(groups)
     placed = members.join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
     lowest = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(lowest, "component", "left").select(
