@@ -25,20 +25,24 @@ FEATURES = ["mw_lag1", "mw_lag24", "mw_lag168", "rolling_mean_7d", "rolling_std_
             "day_of_week", "is_weekend", "is_holiday", "temp", "temp_squared"]
 
 
-def complete_rows(hourly: DataFrame, features=FEATURES, target: str = "mw") -> DataFrame:
-    """Rows whose target and features are all present and not NaN."""
+def complete_rows(hourly: DataFrame, features=FEATURES, target: str | None = "mw") -> DataFrame:
+    """Rows whose features, and `target` if one is given, are all present and not NaN."""
     cond = F.lit(True)
-    for c in [target, *features]:
+    for c in [*([target] if target else []), *features]:
         x = F.col(c).cast("double")
         cond = cond & x.isNotNull() & ~F.isnan(x)
     return hourly.filter(cond)
 
 
 def with_split(rows: DataFrame, start, end) -> DataFrame:
-    """split = 'train' before `start`, 'test' from `start` to `end` inclusive."""
+    """split = 'train' before `start`, 'test' from `start` to `end` inclusive, else NULL.
+
+    Rows without a load can be forecast, but neither trained on nor tested.
+    """
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     t = F.col("timestamp_hour")
-    return rows.withColumn("split", F.when(t < lo, "train").when((t >= lo) & (t <= hi), "test"))
+    return rows.withColumn("split", F.when(F.col("mw").isNull(), None).when(t < lo, "train")
+                           .when((t >= lo) & (t <= hi), "test"))
 
 
 # --- boosting on one transformer ---------------------------------------------------

@@ -7,7 +7,7 @@ whitelist entries are append-only tables that the scoring jobs read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 AUDIT_COLUMNS = ["time", "action", "meter_id", "user", "reason", "is_fraud"]
@@ -37,6 +37,48 @@ def apply_roster_changes(roster: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.select("zone", "lineman_name", "phone_number").unionByName(added)
 
 
+def roster_history(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every crew entry with the time it was in force: from `valid_from` until before `valid_to`.
+
+    An entry ends with the earliest later edit of its zone.  Entries of the first
+    roster have no `valid_from`, entries still in force no `valid_to`.
+    """
+    edits = changes.filter(F.col("action").isin("upsert", "remove"))
+    first = edits.groupBy("zone").agg(F.min("changed_at").alias("valid_to"))
+    entry = ["zone", "lineman_name", "phone_number"]
+    start = roster.join(first, "zone", "left").select(
+        *entry, F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to",
+        F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("string").alias("changed_by"))
+    later = Window.partitionBy("zone").orderBy("change_id").rowsBetween(1, Window.unboundedFollowing)
+    added = (edits.withColumn("valid_to", F.min("changed_at").over(later)).filter("action = 'upsert'")
+             .select(*entry, F.col("changed_at").alias("valid_from"), "valid_to", "change_id", "changed_by"))
+    return start.unionByName(added.filter("valid_to is null or valid_to > valid_from"))
+
+
+def inspection_hit_rate(requests: DataFrame, meter_master: DataFrame, feedback: DataFrame,
+                        unknown_zone: str = "Unknown") -> DataFrame:
+    """Per zone: inspections requested, answered by a verdict, and confirmed as theft.
+
+    Requests and verdicts of a meter are put in time order together; a window from
+    each request on sees its verdicts, so they are not joined pair by pair.  The
+    latest verdict counts.
+    """
+    actions = requests.select("meter_id", F.col("requested_at").alias("at"), F.lit(None).alias("verdict")).unionByName(
+        feedback.select("meter_id", F.col("submitted_at").alias("at"),
+                        F.struct("submitted_at", "feedback_id", "is_fraud").alias("verdict")))
+    onwards = Window.partitionBy("meter_id").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    answered = (actions.withColumn("first", F.min("verdict.submitted_at").over(onwards))
+                .withColumn("last", F.max("verdict").over(onwards)).filter("verdict is null"))
+    zones = meter_master.select("meter_id", "zone").dropDuplicates(["meter_id"])
+    hours = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("first")) / F.lit(3.6e9)
+    counts = (answered.join(zones, "meter_id", "left")
+              .groupBy(F.coalesce("zone", F.lit(unknown_zone)).alias("zone"))
+              .agg(F.count(F.lit(1)).alias("requests"), F.count("last").alias("answered"),
+                   F.count_if("last.is_fraud").alias("confirmed"), F.avg(hours).alias("mean_hours")))
+    return counts.select("zone", "requests", "answered", "confirmed",
+                         (F.try_divide("confirmed", "answered") * 100).alias("hit_pct"), "mean_hours")
+
+
 def roster_change_events(changes: DataFrame) -> DataFrame:
     """Audit rows for roster edits: LINEMAN_ADDED / LINEMAN_REMOVED."""
     rows = changes.filter(F.col("action").isin("upsert", "remove"))
@@ -113,16 +155,16 @@ def threshold_events(thresholds: DataFrame) -> DataFrame:
                              F.lit(None).cast("boolean").alias("is_fraud"))
 
 
-def global_position(df: DataFrame, order_col: str, tie_col: str, buckets: int | None = None,
+def global_position(df: DataFrame, order_col: str, *ties: Column, buckets: int | None = None,
                     name: str = "position") -> DataFrame:
-    """1-based position in descending (order_col, tie_col) order, computed without
+    """1-based position by `order_col` descending, then `ties`, computed without
     moving the table into one task.
 
     Approximate quantiles of `order_col` cut the rows into `buckets` ranges (default: the
-    shuffle partition count) (equal values
+    shuffle partition count; equal values
     share a range); each range is numbered by a window of its own and shifted by
     the number of rows in the ranges above it, which is a running total over a
-    handful of range rows.  `(order_col, tie_col)` must identify a row.
+    handful of range rows.  `order_col` and `ties` must identify a row.
     """
     buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.unix_micros(F.col(order_col).cast("timestamp")) \
@@ -139,7 +181,7 @@ def global_position(df: DataFrame, order_col: str, tie_col: str, buckets: int |
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy("_b").orderBy(F.desc(order_col), F.desc(tie_col))
+    inner = Window.partitionBy("_b").orderBy(F.desc(order_col), *ties)
     return (bucketed.join(offsets, "_b", "left")
             .withColumn(name, (F.row_number().over(inner) + F.col("_off")).cast("long"))
             .drop("_b", "_off", "_key"))
@@ -147,7 +189,7 @@ def global_position(df: DataFrame, order_col: str, tie_col: str, buckets: int |
 
 def audit_trail(audit: DataFrame) -> DataFrame:
     """The audit log newest first, with its position (ties by event_id, newest first)."""
-    ranked = global_position(audit, "time", "event_id")
+    ranked = global_position(audit, "time", F.desc("event_id"))
     return ranked.select("position", "event_id", "time", "action", "meter_id", "user",
                          "reason", "is_fraud")
 

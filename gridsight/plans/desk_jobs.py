@@ -52,6 +52,17 @@ def apply_roster_changes(spark: SparkSession, data_dir: str, s: Settings = DEFAU
     return roster
 
 
+def roster_history(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Who was on duty when: every crew entry with the time it was in force."""
+    return O.roster_history(read_roster(spark, data_dir), read_table(spark, data_dir, "roster_changes"))
+
+
+def inspection_hit_rate(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """How many inspections of a zone were answered, how fast, and how many found theft."""
+    t = lambda name: read_table(spark, data_dir, name)
+    return O.inspection_hit_rate(t("dispatch_requests"), t("meter_master"), t("feedback"), s.unknown_zone)
+
+
 def audit_trail(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """The audit log newest first, with its position."""
     return O.audit_trail(read_table(spark, data_dir, "audit_log"))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from gridsight.config import DEFAULT, Settings
 from gridsight.operators import meters as M
 from gridsight.operators import risk as R
+from gridsight.operators.outages import dead_spells, with_dark_neighbours
 from gridsight.operators.readings import current_readings
 from gridsight.plans.common import current, daily_features, reading_dates, readings
 from gridsight.session import warehouse_dir
-from gridsight.sources.sinks import write_partitioned
+from gridsight.sources.sinks import materialize, write_partitioned
 from gridsight.sources.tables import read_table
 
 
@@ -122,3 +123,10 @@ def detector_features(spark: SparkSession, data_dir: str, s: Settings = DEFAULT)
 def current_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the current readings (used by exports and checks)."""
     return current_readings(readings(spark, data_dir))
+
+
+def dead_meter_spells(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Long spells without load, with the share of neighbours dark too: outage or bypassed meter."""
+    cur = materialize(current(spark, data_dir, ["dt_id", "kW"]), "slot_readings")
+    spells = materialize(dead_spells(cur, s.low_load_kw, s.low_run_longer_than), "dead_spells")
+    return with_dark_neighbours(spells, cur, s.low_load_kw)

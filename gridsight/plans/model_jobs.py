@@ -56,14 +56,18 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
 # --- forecasting -------------------------------------------------------------------
 
 def forecast_rows(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Complete hourly rows with their split and capacity in MW."""
-    rows = FC.with_split(FC.complete_rows(hourly_features(spark, data_dir, s)),
+    """Hourly rows with all model features, their split and capacity in MW.
+
+    An hour without a load is kept: it can still be forecast.
+    """
+    rows = FC.with_split(FC.complete_rows(hourly_features(spark, data_dir, s), target=None),
                          s.test_start, s.test_end)
     return materialize(rows.withColumn("capacity_mw", F.col("capacity") / F.lit(1000.0)),
                        "forecast_rows")
 
 
-def _fit_forecast(spark, rows, s: Settings, path: str | None) -> DataFrame:
+def fit_forecast(spark, rows, s: Settings, path: str | None = None) -> DataFrame:
+    """Fit one load model per transformer on the training rows and store it."""
     models = FC.fit_forecasters(rows.filter(F.col("split") == "train"), s.forecast_trees,
                                 s.forecast_depth, s.forecast_rate, s.forecast_min_leaf,
                                 s.forecast_max_leaves)
@@ -73,7 +77,7 @@ def _fit_forecast(spark, rows, s: Settings, path: str | None) -> DataFrame:
 def fit_load_forecasters(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
                          path: str | None = None) -> DataFrame:
     """Fit and store one boosted load model per transformer; returns a summary."""
-    models = _fit_forecast(spark, forecast_rows(spark, data_dir, s), s, path)
+    models = fit_forecast(spark, forecast_rows(spark, data_dir, s), s, path)
     return models.select("dt_id", "n_train", F.size("value").alias("trees"),
                          F.aggregate(F.transform("value", lambda v: F.size(v)), F.lit(0),
                                      lambda a, b: a + b).alias("nodes"),
@@ -82,7 +86,7 @@ def fit_load_forecasters(spark: SparkSession, data_dir: str, s: Settings = DEFAU
 
 def _day_predictions(spark, data_dir, s: Settings, models=None) -> DataFrame:
     rows = forecast_rows(spark, data_dir, s)
-    models = models if models is not None else _fit_forecast(spark, rows, s, None)
+    models = models if models is not None else fit_forecast(spark, rows, s, None)
     lo = F.lit(s.scoring_day).cast("timestamp_ntz")
     day = rows.filter((F.col("timestamp_hour") >= lo)
                       & (F.col("timestamp_hour") < lo + F.expr("INTERVAL 1 DAY")))
@@ -134,13 +138,14 @@ def backtest(preds: DataFrame) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Model against the 24-hour naive forecast over the test week."""
     rows = forecast_rows(spark, data_dir, s)
-    models = _fit_forecast(spark, rows, s, None)
+    models = fit_forecast(spark, rows, s, None)
     return backtest(FC.predict(rows.filter(F.col("split") == "test"), models))
 
 
 # --- theft detection ---------------------------------------------------------------
 
-def detector_inputs(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+def detector_inputs(spark: SparkSession, data_dir: str,
+                    s: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """Imputed features of every meter-day, with zone and label kept alongside."""
     daily = materialize(daily_features(spark, data_dir, s), "meter_daily")
     feats = A.impute_features(daily)
@@ -149,11 +154,16 @@ def detector_inputs(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -
     return feats, extra
 
 
+def fit_forests(spark, feats: DataFrame, s: Settings, path: str | None = None) -> DataFrame:
+    """Fit one isolation forest per transformer and store it."""
+    fitted = A.fit_detectors(feats, s.detector_trees, s.detector_subsample, s.seed)
+    return load_models(spark, save_models(fitted, (path or model_path(spark, "detector")) + "_trees"))
+
+
 def _fit_detect(spark, feats: DataFrame, s: Settings, path: str | None) -> DataFrame:
     """Fit forests, score the training rows for each forest's cut-off, store both."""
     path = path or model_path(spark, "detector")
-    fitted = A.fit_detectors(feats, s.detector_trees, s.detector_subsample, s.seed)
-    trees = load_models(spark, save_models(fitted, path + "_trees"))
+    trees = fit_forests(spark, feats, s, path)
     cutoffs = A.training_cutoffs(A.score_meters(feats, trees), s.detector_contamination)
     return load_models(spark, save_models(trees.join(cutoffs, "dt_id", "left"), path))
 
@@ -167,18 +177,29 @@ def fit_theft_detectors(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
                          "cutoff")
 
 
-def _scored(spark, data_dir, s: Settings, models=None, day=None) -> DataFrame:
+def _scored(spark, data_dir, s: Settings) -> DataFrame:
+    """Scores of all meter-days, flagged by their forest's own cut-off."""
     feats, extra = detector_inputs(spark, data_dir, s)
-    models = models if models is not None else _fit_detect(spark, feats, s, None)
-    if day is not None:
-        feats = feats.filter(F.col("date") == F.lit(day))
+    models = _fit_detect(spark, feats, s, None)
     scores = A.score_meters(feats, models.select(*[f.name for f in A.MODEL_SCHEMA.fields]))
     flagged = A.with_outlier_flag(scores, models.select("dt_id", "cutoff"))
     return flagged.join(extra, A.KEY, "left")
 
 
-def anomaly_scores(scored_day: DataFrame, s: Settings) -> DataFrame:
-    """Scores banded by day-wide percentiles.
+def day_scores(spark, feats: DataFrame, extra: DataFrame, s: Settings, forests=None) -> DataFrame:
+    """Scores of the scoring day with the meters' measures.
+
+    Only that day is scored: the forests' own cut-offs, which take the scores of the
+    whole history, are not needed here.
+    """
+    forests = forests if forests is not None else fit_forests(spark, feats, s)
+    scores = A.score_meters(feats.filter(F.col("date") == F.lit(s.scoring_day)),
+                            forests.select(*[f.name for f in A.MODEL_SCHEMA.fields]))
+    return scores.join(extra, A.KEY, "left")
+
+
+def anomaly_scores(scored_day: DataFrame, s: Settings, keep=()) -> DataFrame:
+    """Scores banded by day-wide percentiles; `keep` names further columns to return.
 
     The scores are written once before banding: the cut-offs and the join back
     read them again, and recomputing them would rerun the forests.
@@ -186,12 +207,12 @@ def anomaly_scores(scored_day: DataFrame, s: Settings) -> DataFrame:
     scored_day = materialize(scored_day, "scored")
     banded = R.percentile_bands(scored_day, s.high_quantile, s.medium_quantile)
     return banded.select("meter_id", "dt_id", "zone", "date", "score", "risk_level",
-                         "is_fraud_groundtruth")
+                         "is_fraud_groundtruth", *keep)
 
 
 def score_meter_anomalies(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Detector score of every meter on the scoring day, banded by day-wide percentiles."""
-    return anomaly_scores(_scored(spark, data_dir, s, day=s.scoring_day), s)
+    return anomaly_scores(day_scores(spark, *detector_inputs(spark, data_dir, s), s), s)
 
 
 def outlier_flags(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -239,7 +260,7 @@ def hybrid_flag_quality(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
 
 def detector_evaluation(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Top-share precision, recall and F1 of the detector, and the theft meters' bands."""
-    day = anomaly_scores(_scored(spark, data_dir, s, day=s.scoring_day), s).cache()
+    day = anomaly_scores(day_scores(spark, *detector_inputs(spark, data_dir, s), s), s).cache()
     q = s.top_share_quantile
     cut = R.score_cutoffs(day, (q,)).select(F.col(f"p{int(round(q * 100))}").alias("cutoff"))
     # Single-row cut-off table attached by a constant key.
@@ -258,7 +279,8 @@ def detector_evaluation(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
 
 def retrain_with_feedback(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Refit the detectors, then pick the F1-best cut-off against verdict-corrected labels."""
-    scored = _scored(spark, data_dir, s, day=s.scoring_day)
+    scored = day_scores(spark, *detector_inputs(spark, data_dir, s), s)
+    scored = materialize(scored, "scored")
     labels = feedback_labels(scored.select("meter_id").distinct(),
                              read_table(spark, data_dir, "feedback"), s.theft_prefix)
     rows = scored.join(labels.select("meter_id", "label"), "meter_id", "left")
@@ -307,7 +329,7 @@ def nightly_scoring_from_saved_models(spark: SparkSession, data_dir: str, s: Set
     fpath, dpath = model_path(spark, "forecast", base), model_path(spark, "detector", base)
     f_models, d_models = read_or_none(spark, fpath), read_or_none(spark, dpath)
     if f_models is None:
-        f_models = _fit_forecast(spark, forecast_rows(spark, data_dir, s), s, fpath)
+        f_models = fit_forecast(spark, forecast_rows(spark, data_dir, s), s, fpath)
     if d_models is None:
         feats, _ = detector_inputs(spark, data_dir, s)
         d_models = _fit_detect(spark, feats, s, dpath)
@@ -315,7 +337,7 @@ def nightly_scoring_from_saved_models(spark: SparkSession, data_dir: str, s: Set
     forecast = forecast_results(_day_predictions(spark, data_dir, s, f_models),
                                 read_table(spark, data_dir, "dt_master"), s)
     forecast.write.mode("overwrite").parquet(f"{base}/forecast_results/date={day}")
-    scores = anomaly_scores(_scored(spark, data_dir, s, d_models, day=s.scoring_day), s)
+    scores = anomaly_scores(day_scores(spark, *detector_inputs(spark, data_dir, s), s, d_models), s)
     scores.write.mode("overwrite").parquet(f"{base}/anomaly_scores/date={day}")
     return spark.read.parquet(f"{base}/anomaly_scores/date={day}")
 
@@ -336,7 +358,7 @@ def model_quality_gates(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
         (F.col("precision") > s.rule_precision_target).alias("passed"))
     rows = forecast_rows(spark, data_dir, s)
     preds = FC.predict(rows.filter(F.col("split") == "test"),
-                       _fit_forecast(spark, rows, s, None)).cache()
+                       fit_forecast(spark, rows, s, None)).cache()
     bt = backtest(preds).filter(F.col("dt_id") == "ALL").select(
         F.lit("forecast_gain_pct").alias("gate"), F.col("gain_pct").alias("value"),
         F.lit(s.forecast_gain_target).alias("target"),

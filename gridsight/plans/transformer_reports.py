@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridsight.config import DEFAULT, Settings
 from gridsight.operators import load as L
 from gridsight.operators import risk as R
+from gridsight.operators.balance import feeder_balance
 from gridsight.plans.common import current, hourly_features, hourly_features_on, reading_dates
 from gridsight.schemas import DT_HOURLY_COLUMNS
 from gridsight.session import warehouse_dir
@@ -126,3 +127,9 @@ def feature_baseline_report(spark: SparkSession, data_dir: str,
     return report(hourly_features(spark, data_dir, s), daily_features(spark, data_dir, s),
                   s.test_start, s.unit_lie_threshold, s.naive_mae_target,
                   s.rule_precision_target)
+
+
+def feeder_energy_balance(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Energy that a transformer delivered per day and its meters did not report."""
+    return feeder_balance(current(spark, data_dir, ["dt_id", "kW"]), read_table(spark, data_dir, "dt_energy"),
+                          s.slot_hours)

@@ -53,6 +53,11 @@ DISPATCH_REQUESTS = _schema(
     ("request_id", L), ("requested_at", TS), ("meter_id", S), ("requested_by", S),
 )
 
+# Hourly check-meter energy of a transformer, one row per outgoing circuit and delivery.
+DT_ENERGY = _schema(
+    ("energy_id", L), ("dt_id", S), ("circuit", L), ("hour_start", TS), ("kwh", D), ("received_at", TS),
+)
+
 TABLES = {
     "readings": READINGS,
     "meter_master": METER_MASTER,
@@ -64,6 +69,7 @@ TABLES = {
     "whitelist": WHITELIST,
     "audit_log": AUDIT_LOG,
     "dispatch_requests": DISPATCH_REQUESTS,
+    "dt_energy": DT_ENERGY,
 }
 
 # Derived tables.
