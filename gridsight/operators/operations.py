@@ -126,6 +126,45 @@ def dispatch(requests: DataFrame, meter_master: DataFrame, roster: DataFrame,
         F.format_string("Dispatched to %s (%s)", name, phone).alias("message"))
 
 
+def dispatch_on_duty(requests: DataFrame, meter_master: DataFrame, history: DataFrame, unknown_zone: str = "Unknown",
+                     default_name: str = "Dispatch Team", default_phone: str = "+91-0000000000") -> DataFrame:
+    """Like `dispatch`, but with the crew that `history` names for the time of each request."""
+    zones = meter_master.select("meter_id", "zone").dropDuplicates(["meter_id"])
+    rows = requests.join(zones, "meter_id", "left").withColumn("zone", F.coalesce("zone", F.lit(unknown_zone)))
+    duty = history.select(F.col("zone").alias("_zone"), "lineman_name", "phone_number", "valid_from", "valid_to")
+    on_duty = ((F.col("zone") == F.col("_zone")) & F.coalesce(F.col("valid_from") <= F.col("requested_at"), F.lit(True))
+               & F.coalesce(F.col("requested_at") < F.col("valid_to"), F.lit(True)))
+    crews = (rows.join(duty, on_duty).groupBy("request_id")
+             .agg(F.min(F.struct("lineman_name", "phone_number")).alias("crew")))
+    name = F.coalesce("crew.lineman_name", F.lit(default_name))
+    phone = F.coalesce("crew.phone_number", F.lit(default_phone))
+    return rows.join(crews, "request_id", "left").select(
+        "request_id", "requested_at", "requested_by", "meter_id", "zone", name.alias("lineman_name"),
+        phone.alias("phone_number"), F.format_string("Dispatched to %s (%s)", name, phone).alias("message"))
+
+
+def upload_events(readings: DataFrame) -> DataFrame:
+    """CSV_UPLOADED for each delivered file, at the time its first reading arrived."""
+    files = readings.groupBy("source_file").agg(F.min("received_at").alias("time"))
+    return files.select("time", F.lit("CSV_UPLOADED").alias("action"), F.lit("GLOBAL").alias("meter_id"),
+                        F.lit("feed").alias("user"), F.col("source_file").alias("reason"),
+                        F.lit(None).cast("boolean").alias("is_fraud"))
+
+
+def retrain_events(feedback: DataFrame) -> DataFrame:
+    """MODEL_RETRAINED at the time of the latest verdict, if there is any."""
+    latest = feedback.agg(F.max("submitted_at").alias("time")).filter("time is not null")
+    return latest.select("time", F.lit("MODEL_RETRAINED").alias("action"), F.lit("GLOBAL").alias("meter_id"),
+                         F.lit("Data_Scientist").alias("user"), F.lit(None).cast("string").alias("reason"),
+                         F.lit(None).cast("boolean").alias("is_fraud"))
+
+
+def numbered_copies(events: DataFrame) -> DataFrame:
+    """Add `copy`, which tells equal entries apart: 1, 2, ... among those with the same columns."""
+    same = Window.partitionBy(*AUDIT_COLUMNS).orderBy(F.lit(1))
+    return events.select(*AUDIT_COLUMNS, F.row_number().over(same).alias("copy"))
+
+
 def dispatch_events(dispatched: DataFrame) -> DataFrame:
     """One SMS_SENT audit row per dispatched request."""
     return dispatched.select(

@@ -9,8 +9,9 @@ from gridsight.config import DEFAULT, Settings
 from gridsight.operators import operations as O
 from gridsight.operators import risk as R
 from gridsight.plans.common import daily_features
+from gridsight.plans.model_jobs import retrain_with_feedback
 from gridsight.session import warehouse_dir
-from gridsight.sources.sinks import append_new, write_snapshot
+from gridsight.sources.sinks import append_new, append_table, materialize, read_or_none, write_snapshot
 from gridsight.sources.tables import read_roster, read_table
 
 
@@ -63,9 +64,13 @@ def inspection_hit_rate(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
     return O.inspection_hit_rate(t("dispatch_requests"), t("meter_master"), t("feedback"), s.unknown_zone)
 
 
-def audit_trail(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """The audit log newest first, with its position."""
-    return O.audit_trail(read_table(spark, data_dir, "audit_log"))
+def audit_trail(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
+                desk_dir: str | None = None) -> DataFrame:
+    """The audit log newest first, with its position; `desk_dir` adds the entries logged there."""
+    log = read_table(spark, data_dir, "audit_log")
+    if desk_dir:
+        log = log.unionByName(spark.read.parquet(f"{desk_dir}/audit_log").select(*log.columns))
+    return O.audit_trail(log)
 
 
 def derive_audit_events(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
@@ -74,8 +79,17 @@ def derive_audit_events(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
     t = lambda name: read_table(spark, data_dir, name)
     sent = O.dispatch(t("dispatch_requests"), t("meter_master"), read_roster(spark, data_dir),
                       s.unknown_zone, s.default_crew_name, s.default_crew_phone)
-    sms = O.dispatch_events(sent.join(t("dispatch_requests").select("request_id", "requested_by"),
-                                      "request_id"))
+    events = _action_events(spark, data_dir, sent.join(
+        t("dispatch_requests").select("request_id", "requested_by"), "request_id"))
+    if publish:
+        log_actions(events.drop("source"), out_dir or warehouse_dir(spark))
+    return events
+
+
+def _action_events(spark: SparkSession, data_dir: str, sent: DataFrame) -> DataFrame:
+    """An audit entry per dispatched request, verdict, exemption, roster edit and threshold change."""
+    t = lambda name: read_table(spark, data_dir, name)
+    sms = O.dispatch_events(sent)
     parts = [("dispatch_requests", sms), ("feedback", O.feedback_events(t("feedback"))),
              ("whitelist", O.whitelist_events(t("whitelist"))),
              ("roster_changes", O.roster_change_events(t("roster_changes"))),
@@ -84,11 +98,52 @@ def derive_audit_events(spark: SparkSession, data_dir: str, s: Settings = DEFAUL
     for source, rows in parts:
         rows = rows.select(F.lit(source).alias("source"), *O.AUDIT_COLUMNS)
         events = rows if events is None else events.unionByName(rows)
-    if publish:
-        log_actions(events.drop("source"), out_dir or warehouse_dir(spark))
     return events
 
 
+def run_inspection_desk(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
+                        out_dir: str | None = None) -> DataFrame:
+    """Carry out all recorded desk actions and log each once; returns the audit log afterwards.
+
+    Requests go to the crew on duty at their time.  The messages, the roster now in
+    force, verdicts, exemptions, thresholds and the cut-off chosen by retraining are
+    written below `desk/`, with the log entries, which `audit_trail` reads when given
+    that folder.  Running it again adds nothing.
+    """
+    base = f"{out_dir or warehouse_dir(spark)}/desk"
+    t = lambda name: read_table(spark, data_dir, name)
+    history = roster_history(spark, data_dir, s)
+    sent = materialize(O.dispatch_on_duty(t("dispatch_requests"), t("meter_master"), history, s.unknown_zone,
+                                          s.default_crew_name, s.default_crew_phone), "sms")
+    append_new(sent, f"{base}/sms_outbox", ["request_id"])
+    write_snapshot(history.filter("valid_to is null").select("zone", "lineman_name", "phone_number"), f"{base}/roster")
+    for name in ("feedback", "whitelist", "thresholds"):
+        append_new(t(name), f"{base}/{name}", t(name).columns)
+    write_snapshot(retrain_with_feedback(spark, data_dir, s), f"{base}/detector_cutoff")
+
+    events = (_action_events(spark, data_dir, sent).drop("source").unionByName(O.upload_events(t("readings")))
+              .unionByName(O.retrain_events(t("feedback"))))
+    events = materialize(O.numbered_copies(events), "events")
+    key = [*O.AUDIT_COLUMNS, "copy"]
+    path = f"{base}/audit_log"
+    stored = read_or_none(spark, path)
+    new, known = events, t("audit_log").select("event_id")
+    if stored is not None:
+        new = _matching(events, stored, key, "left_anti")
+        known = known.unionByName(stored.select("event_id"))
+    highest = known.agg(F.coalesce(F.max("event_id"), F.lit(0))).first()[0]
+    numbered = O.global_position(new, "time", *[F.asc(c) for c in key[1:]])
+    append_table(numbered.select((F.col("position") + F.lit(highest)).alias("event_id"), *key), path)
+    logged = _matching(spark.read.parquet(path), events, key, "left_semi")
+    return t("audit_log").unionByName(logged.drop("copy"))
+
+
+def _matching(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Rows with (`left_semi`) or without (`left_anti`) an equal key among `others`; nulls are equal."""
+    others = others.select(*[F.col(c).alias(f"_{c}") for c in key])
+    return rows.join(others, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], how)
+
+
 def reflag_with_thresholds(spark: SparkSession, data_dir: str,
                            s: Settings = DEFAULT) -> DataFrame:
     """Re-apply the billing and night rules with the thresholds in force each day."""
