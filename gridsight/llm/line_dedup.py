@@ -1,112 +1,125 @@
-"""Delete passages that repeat earlier text of the corpus, line by line.
-
-Winnowing finds them.  From every line on, the shortest run of lines with
-`run_words` words gets a hash.  Among the runs that start within any stretch of
-`passage_words` - `run_words` words, the one with the smallest hash is kept as a
-fingerprint.  Two copies of a passage of `passage_words` words or more then share
-at least one fingerprint, wherever they stand.  Each fingerprint is joined to
-the first place in the corpus that has it, the match is extended line by line
-in both directions, and the later copy is deleted.
-
-Only lines and their hashes are compared, never texts, and each copy is compared
-with one earlier place, so a passage in n documents costs n comparisons.
+"""Delete passages that repeat earlier text of the corpus, wherever they begin and end.
+
+A word goes if it stands in a run of `passage_words` words that also stands earlier
+in the corpus.  To compare all such runs would take a row for every word, so
+fingerprints find the stretches worth it:
+
+1. Every word whose hash ends in three zero bits is a mark.  Where no mark comes for
+   as long as a passage has room for, every word is one.  The `run_words` words
+   from each mark on are a fingerprint.  Copies are marked alike, so two copies of a
+   passage share at least one fingerprint, wherever they stand.
+2. Around shared fingerprints, every run of `passage_words` words is joined to the
+   first place in the corpus that has it, and the words of later copies are deleted.
+
+Each run has a first place of its own, so a passage may be put together from several
+earlier documents, and one in n documents costs n comparisons.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from gridsight.llm.common import WORD, corpus, replace_text, written
+from gridsight.llm.common import SPACE, WORD, corpus, replace_text, words, written
 
 PASSAGE_WORDS = 50
 RUN_WORDS = 15
 
 
-def _key() -> Column:
-    """Documents in order: by id, then by a hash of the text where an id comes twice.
-
-    Rows with the same id and text are one document and are treated alike.
-    """
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
-
-
-def line_table(docs: DataFrame) -> DataFrame:
-    """Per document its lines with a word: number in the text, hash and word count.
-
-    Lines are compared without the white space around them; words are counted by spaces.
-    """
-    def line(value: Column, number: Column) -> Column:
-        bare = F.trim(value)
-        return F.struct(number.alias("number"), F.xxhash64(bare).alias("hash"),
-                        (F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1).alias("words"),
-                        bare.rlike(WORD).alias("filled"))
-    lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["filled"])
-    return docs.select(_key(), lines.alias("lines")).where("size(lines) > 0").dropDuplicates(["key"])
-
-
-def fingerprints(lines: DataFrame, passage_words: int, run_words: int) -> DataFrame:
-    """The winnowed runs: `key`, `place` (of the first line, from 0) and `run` (hash)."""
-    in_order = Window.partitionBy("key").orderBy("place")
-    by_words = Window.partitionBy("key").orderBy("start")
-    own_run = by_words.rangeBetween(0, run_words - 1)
-    stretch = by_words.rangeBetween(0, passage_words - run_words)
-    start = F.coalesce(F.sum("line.words").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rows = (lines.select("key", F.posexplode("lines").alias("place", "line"))
-            .withColumn("start", start.cast("long"))
-            .select("key", "place", "start", "line.hash", (F.col("start") + F.col("line.words")).alias("end"))
-            .withColumn("run", F.xxhash64(F.bit_xor("hash").over(own_run), F.col("hash"),
-                                          F.last("hash").over(own_run), F.count("hash").over(own_run)))
-            # At the end of a text the lines may be too few to make a run.
-            .withColumn("whole", F.last("end").over(own_run) - F.col("start") >= run_words))
-    least = F.min(F.when(F.col("whole"), F.struct("run", "place"))).over(stretch)
-    return rows.select("key", least.alias("least")).where("least is not null").select(
-        "key", "least.place", "least.run").distinct()
-
-
-def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_words: int = RUN_WORDS) -> DataFrame:
-    """Line ranges to delete per document: `key` and `ranges` of line numbers, both ends included."""
-    lines = written(line_table(docs), "lines")
-    found = fingerprints(lines, passage_words, run_words)
-    place = F.struct("key", "place")
-    first = found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Matches along one run have the same distance between their places.
-    matches = (found.join(first, "run").where(place != F.col("first"))
-               .select("key", F.col("first.key").alias("earlier"),
-                       (F.col("place") - F.col("first.place")).alias("shift")).distinct())
-    earlier = lines.select(F.col("key").alias("earlier"), F.col("lines.hash").alias("theirs"))
-    aligned = matches.join(earlier, "earlier").join(lines, "key").select(
-        "key", "lines", "theirs", "shift", F.col("lines.hash").alias("ours"), F.col("lines.words").alias("words"),
-        F.greatest(F.lit(0), "shift").alias("from"),
-        F.least(F.size("lines"), F.size("theirs") + F.col("shift")).alias("to"))
-    # Equal lines lie between neighbouring breaks: places where the two texts differ or end.
-    breaks = F.filter(F.sequence(F.col("from") - 1, F.col("to")), lambda i: (i < F.col("from")) | (i >= F.col("to"))
-                      | (F.get("ours", i) != F.get("theirs", i - F.col("shift"))))
-    aligned = aligned.withColumn("breaks", breaks)
-    spans = F.filter(F.transform("breaks", lambda b, k: F.struct(
-        (b + 1).alias("a"), (F.get("breaks", k + 1) - 1).alias("z"))), lambda s: s["z"] >= s["a"])
-    long_enough = F.filter(spans, lambda s: F.aggregate(
-        F.slice("words", s["a"] + 1, s["z"] - s["a"] + 1), F.lit(0), lambda n, w: n + w) >= run_words)
-    numbers = F.transform(long_enough, lambda s: F.struct(
-        F.get("lines.number", s["a"]).alias("a"), F.get("lines.number", s["z"]).alias("z")))
-    return (aligned.select("key", F.explode(numbers).alias("range"))
-            .groupBy("key").agg(F.collect_set("range").alias("ranges")))
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, also where `use` reads it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def word_table(docs: DataFrame, passage_words: int) -> DataFrame:
+    """The texts that can hold a passage, each once: `text_hash`, its first `doc_id` (null first) and word `hashes`."""
+    hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
+            .where(F.size("hashes") >= passage_words)
+            .groupBy("text_hash").agg(F.min(F.struct("doc_id")).alias("first"), F.first("hashes").alias("hashes"))
+            .select("text_hash", "first.doc_id", "hashes"))
+
+
+def _runs(hashes: Column, places: Column, length: int) -> Column:
+    """`place` and `run` (a hash of the `length` words from there on) for each place."""
+    return F.transform(places, lambda i: F.struct(
+        i.alias("place"), F.xxhash64(F.slice(hashes, i + 1, F.lit(length))).alias("run")))
+
+
+def fingerprints(texts: DataFrame, passage_words: int, run_words: int) -> DataFrame:
+    """The fingerprints of each text: `text_hash`, `place` (of the first word, from 0) and `run`."""
+    room = passage_words - run_words + 1
+    end = F.size("hashes") - run_words + 1
+    marks = F.filter(F.sequence(F.lit(0), end - 1), lambda i: F.get("hashes", i).bitwiseAND(F.lit(7)) == 0)
+    places = _bind(F.concat(F.array(F.lit(-1)), marks, F.array(end)), lambda edges: F.flatten(F.transform(
+        F.slice(edges, F.lit(2), F.size(edges)), lambda edge, k: F.when(
+            edge - F.get(edges, k) > room, F.sequence(F.get(edges, k) + 1, edge)).otherwise(F.array(edge)))))
+    places = F.filter(places, lambda i: i < end)
+    return texts.select("text_hash", F.explode(_runs(F.col("hashes"), places, run_words)).alias("x")).select("text_hash", "x.*")
+
+
+def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_words: int = RUN_WORDS) -> DataFrame:
+    """Per text that can hold a passage: `text_hash`, its first `doc_id` and the word `ranges` to delete, both ends included."""
+    texts = written(word_table(docs, passage_words), "texts")
+    found = written(fingerprints(texts, passage_words, run_words), "fingerprints")
+    shared = written(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "shared")
+    near = (found.join(shared, "run").groupBy("text_hash")
+            .agg(F.sort_array(F.collect_list("place")).alias("near")))
+    # A passage around a fingerprint begins at most `reach` words before it.
+    reach = passage_words - run_words
+    starts = _bind(F.col("near"), lambda near: F.flatten(F.transform(near, lambda p, k: _bind(
+        F.greatest(p - reach, F.when(k > 0, F.get(near, k - 1) + 1).otherwise(0)), lambda a: _bind(
+            F.least(p, F.size("hashes") - passage_words), lambda z: F.when(a <= z, F.sequence(a, z)).otherwise(
+                F.array().cast("array<int>")))))))
+    runs = written(texts.join(near, "text_hash").select("text_hash", "doc_id", F.explode(
+        _runs(F.col("hashes"), starts, passage_words)).alias("x")).select("text_hash", "doc_id", "x.*"), "runs")
+    place = F.struct("doc_id", "text_hash", "place")
+    first = written(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("run", "first"), "first")
+    later = (runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("text_hash")
+             .agg(F.sort_array(F.collect_list("place")).alias("later")))
+    ranges = _bind(F.col("later"), lambda later: F.arrays_zip(
+        F.filter(later, lambda p, k: (k == 0) | (p - F.get(later, k - 1) > passage_words)).alias("a"),
+        F.transform(F.filter(later, lambda p, k: (k == F.size(later) - 1) | (F.get(later, k + 1) - p > passage_words)),
+                    lambda p: p + passage_words - 1).alias("z")))
+    return texts.select("text_hash", "doc_id").join(later.select("text_hash", ranges.alias("ranges")), "text_hash", "left")
+
+
+def without_ranges(text: Column, ranges: Column) -> Column:
+    """The text without the words in `ranges`; where a line break stood before them, one stays."""
+    def bare(part: Column) -> Column:
+        return F.regexp_replace(part, f"^{SPACE}+", "")
+
+    def cut(pieces: Column) -> Column:
+        def after(r: Column, k: Column) -> Column:
+            until = F.coalesce(F.get(ranges, k + 1)["a"], F.size(pieces))
+            rest = F.array_join(F.slice(pieces, r["z"] + 2, until - r["z"] - 1), "")
+            space = F.regexp_extract(F.get(pieces, r["a"]), f"^{SPACE}*", 0)
+            return (F.when(r["a"] == 0, bare(rest)).when(space.contains("\n") & rest.rlike(WORD), F.concat(space, bare(rest)))
+                    .otherwise(rest))
+        head = F.array_join(F.slice(pieces, F.lit(1), F.get(ranges, F.lit(0))["a"]), "")
+        return F.concat(head, F.array_join(F.transform(ranges, after), ""))
+    # Each word with the white space before it, and what follows the last.
+    return _bind(F.regexp_extract_all(text, F.lit(f"{SPACE}*{WORD}+|{SPACE}+$"), F.lit(0)), cut)
 
 
 def dedup_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_words: int = RUN_WORDS) -> DataFrame:
     """The documents without passages that an earlier document, or an earlier place in theirs, has.
 
     All rows and columns are kept; only `text` (and `n_chars`) changes, and a text
-    that is repeated as a whole becomes empty.  Passages of `passage_words` words are
-    always found, shorter ones from `run_words` words on may be.  The first copy,
-    by doc_id (null first), stays.  A null text stays null.
+    that is repeated as a whole becomes empty.  Passages are runs of `passage_words`
+    equal words or more, whatever white space is between them.  The first copy, by
+    doc_id (null first), stays; of a text that goes on repeating itself, one round.
+    Rows with the same id and text are one document.  A null text stays null.
     """
-    ranges = repeated_lines(docs, passage_words, run_words)
-    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.exists("ranges", lambda r: i.between(r["a"], r["z"])))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _key())
-    text = F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    out = rows.join(ranges, "key", "left").select("row.*", text.alias("_kept_text"))
+    found = repeated_words(docs, passage_words, run_words).select("text_hash", F.struct("doc_id").alias("first"), "ranges")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("text_hash"))
+    text = (F.when(F.col("first").isNotNull() & ~F.col("first.doc_id").eqNullSafe(F.col("row.doc_id")), "")
+            .when(F.col("ranges").isNotNull(), without_ranges(F.col("row.text"), F.col("ranges")))
+            .otherwise(F.col("row.text")))
+    out = rows.join(found, "text_hash", "left").select("row.*", text.alias("_kept_text"))
     return replace_text(out, F.col("_kept_text")).drop("_kept_text")
 
 

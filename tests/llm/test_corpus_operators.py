@@ -84,6 +84,22 @@ def test_line_dedup_keeps_the_first_copy_only(docs, rows, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def nonsense(draw, n):
+    return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
+
+def test_passages_go_though_one_of_their_lines_stands_alone_earlier(spark):
+    draw = random.Random(5)
+    rows = []
+    for k in range(30):
+        passage = [nonsense(draw, 18) for _ in range(3)]
+        rows += [(3 * k, passage[1])] + [(3 * k + n, "\n".join([nonsense(draw, 20), *passage, nonsense(draw, 20)])) for n in (1, 2)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc_id, text in rows:
+        lines = text.split("\n")
+        assert got[doc_id] == (text if doc_id % 3 < 2 else f"{lines[0]}\n{lines[-1]}")
+
+
 def test_quality_statistics(docs, rows, nothing):
     def plain(text):
         w, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
