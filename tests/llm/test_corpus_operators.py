@@ -100,6 +100,15 @@ def test_passages_go_though_one_of_their_lines_stands_alone_earlier(spark):
         assert got[doc_id] == (text if doc_id % 3 < 2 else f"{lines[0]}\n{lines[-1]}")
 
 
+def test_passages_inside_lines_go(spark):
+    draw = random.Random(6)
+    passage, other = nonsense(draw, 52), [nonsense(draw, 30) for _ in range(6)]
+    rows = [(1, f"{other[0]} {passage} {other[1]}"), (2, f"{other[2]}  {passage} {other[3]}\n"), (3, f"{other[4]}\n{passage} {other[5]}"),
+            (4, f"{passage} {passage}\n{other[0]}")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: f"{other[2]} {other[3]}\n", 3: f"{other[4]}\n{other[5]}", 4: other[0]}
+
+
 def test_quality_statistics(docs, rows, nothing):
     def plain(text):
         w, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
