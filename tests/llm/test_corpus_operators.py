@@ -109,6 +109,16 @@ def test_passages_inside_lines_go(spark):
     assert got == {1: rows[0][1], 2: f"{other[2]} {other[3]}\n", 3: f"{other[4]}\n{other[5]}", 4: other[0]}
 
 
+def test_passages_are_equal_whatever_white_space_they_have(spark):
+    draw = random.Random(7)
+    table = [nonsense(draw, 8).replace(" ", "\t") for _ in range(12)]
+    prose = [nonsense(draw, 20) for _ in range(4)]
+    rows = [(1, "\n".join(["first", *table])), (2, "\n".join(["second", *table])),
+            (3, "\n".join(["third", *prose])), (4, "\r\n".join(["fourth", *prose, "end"]))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "second", 3: rows[2][1], 4: "fourth\r\nend"}
+
+
 def test_quality_statistics(docs, rows, nothing):
     def plain(text):
         w, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
