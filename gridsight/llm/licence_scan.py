@@ -1,5 +1,7 @@
 """Find licence notices: a paragraph classifier, confirmed by comparison with the known wordings.
 
+A notice may be wrapped, so neighbouring lines are also judged together.
+
 A sparse logistic regression on word n-grams gives each paragraph a probability
 for every licence family and for "unknown".  It is trained on known wordings,
 set in made-up surroundings, against unrelated sentences and paragraphs of the
@@ -13,7 +15,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +27,10 @@ from gridsight.llm.common import corpus
 from gridsight.llm.licence_notices import NOTICES, OTHER
 
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-# Every known wording has one of these; a paragraph without them is not looked at further.
+# Paragraphs of the corpus with one of these are no examples of "unknown".
 SIGNS = ("licen", "cc by", "redistribut", "permission is hereby", "public license")
 BACKGROUND_ROWS = 2_000
+LEAST_SIMILARITY = 0.6
 FINDING = "array<struct<paragraph: int, family: string, probability: double, similarity: double>>"
 
 
@@ -59,16 +62,67 @@ class NoticeModel:
             return None
         family = self.families[best]
         similarity = max(len(found & known) / len(known) for known in _WORDINGS[family])
-        return (family, float(p[best]), similarity) if similarity >= 0.6 else None
+        return (family, float(p[best]), similarity) if similarity >= LEAST_SIMILARITY else None
 
 
 _WORDINGS = {family: [grams(text) for text in texts] for family, texts in NOTICES.items()}
+_LONGEST = max(len(WORD.findall(text)) for texts in NOTICES.values() for text in texts)
+
+
+def needed_words(background: list[str]) -> list[str]:
+    """Words of which every text that is similar enough to a known wording has at least one.
+
+    Without the words taken from a wording, too few of its n-grams are left to reach
+    the least similarity.  Those rarest in the background are taken.
+    """
+    common = Counter(w for text in background for w in set(WORD.findall(text.lower())))
+    needed: set[str] = set()
+    for known in (w for wordings in _WORDINGS.values() for w in wordings):
+        taken: set[str] = set()
+        for word in sorted((g for g in known if " " not in g), key=lambda w: (common[w], w)):
+            if sum(taken.isdisjoint(g.split()) for g in known) < LEAST_SIMILARITY * len(known):
+                break
+            taken.add(word)
+        needed |= taken
+    return sorted(needed)
+
+
+def find_notices(text: str, needed: list[str], classify: Callable[[str], tuple[str, float, float] | None]) -> list[tuple]:
+    """(first line, family, probability, similarity) of each notice, in order.
+
+    Lines are judged alone and with as many of the next as a wording can spread over;
+    a line without a word ends a paragraph.  Where findings overlap, the most similar
+    one counts, and among equals the shortest.
+    """
+    here = [w for w in needed if w in text.lower()]
+    if not here:
+        return []
+    lines = text.split("\n")
+    signed = [any(w in line.lower() for w in here) for line in lines]
+    found = []
+    for a, line in enumerate(lines):
+        if signed[a] and (notice := classify(line)):
+            found.append((a, a, notice))
+        between, b = 0, a + 1
+        # A wording that goes on in line b holds all words of the lines between.
+        while b < len(lines) and between <= _LONGEST - 2 and WORD.search(lines[b - 1]) and WORD.search(lines[b]):
+            if any(signed[a:b + 1]):
+                parts = [WORD.findall(line)[-_LONGEST:], *map(WORD.findall, lines[a + 1:b]), WORD.findall(lines[b])[:_LONGEST]]
+                if notice := classify(" ".join(word for part in parts for word in part)):
+                    found.append((a, b, notice))
+            between += len(WORD.findall(lines[b]))
+            b += 1
+    chosen: list[tuple[int, int, tuple[str, float, float]]] = []
+    for a, b, notice in sorted(found, key=lambda f: (-f[2][2], f[1] - f[0], -f[2][1], f[0])):
+        if not any(a <= z and b >= y and (other[0] == notice[0] or other[2] > notice[2]) for y, z, other in chosen):
+            chosen.append((a, b, notice))
+    return [(a, *notice) for a, _, notice in sorted(chosen)]
 
 
 def train(background: list[str], seed: int = 3, steps: int = 500, rate: float = 1.0, sparsity: float = 2e-4) -> NoticeModel:
     """Fit the classifier; `background` holds paragraphs of the corpus."""
     draw = random.Random(seed)
-    plain = [b for b in background if b and not any(s in b.lower() for s in SIGNS)] + OTHER
+    plain = [b for b in background if b and not any(s in b.lower().replace("-", " ") for s in SIGNS)] + OTHER
     families = list(NOTICES)
     examples = [(grams(text), len(families)) for text in plain + OTHER * 10]
     for k, family in enumerate(families):
@@ -103,34 +157,32 @@ def train(background: list[str], seed: int = 3, steps: int = 500, rate: float =
 def scan_licences(docs: DataFrame) -> DataFrame:
     """`doc_id`, `licences` (each notice found) and `family` (of the likeliest) for every document.
 
-    Paragraphs are the lines of a text, counted from 0.  Documents without a notice,
+    `paragraph` is the line a notice begins in, counted from 0.  Documents without a notice,
     null texts included, have an empty list and a null family.  The background is a
     paragraph each of at most 2,000 documents, taken by hash.
     """
     first_line = F.substring_index("text", "\n", 1)
     background = [r[0] for r in docs.select(first_line.alias("line"), "doc_id").where("line is not null")
                   .orderBy(F.xxhash64("doc_id"), "line").limit(BACKGROUND_ROWS).collect()]
-    model = train(sorted(background))
+    model, needed = train(sorted(background)), needed_words(background)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()),
                                    ("probability", pa.float64()), ("similarity", pa.float64())]))
         seen: dict[str, tuple[str, float, float] | None] = {}
+
+        def classify(paragraph: str) -> tuple[str, float, float] | None:
+            if paragraph not in seen:
+                if len(seen) > 10_000:
+                    seen.clear()
+                seen[paragraph] = model.classify(paragraph)
+            return seen[paragraph]
+
         for batch in batches:
             found, best = [], []
             for text in batch["text"].to_pylist():
-                notices = []
-                lower = (text or "").lower()
-                if any(sign in lower for sign in SIGNS):
-                    for k, line in enumerate(text.split("\n")):
-                        low = line.lower()
-                        if any(sign in low for sign in SIGNS):
-                            if line not in seen:
-                                if len(seen) > 10_000:
-                                    seen.clear()
-                                seen[line] = model.classify(line)
-                            if seen[line]:
-                                notices.append(dict(zip(("paragraph", "family", "probability", "similarity"), (k, *seen[line]))))
+                notices = [dict(zip(("paragraph", "family", "probability", "similarity"), notice))
+                           for notice in find_notices(text or "", needed, classify)]
                 found.append(notices)
                 best.append(max(notices, key=lambda n: n["probability"])["family"] if notices else None)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind), pa.array(best, pa.string())],

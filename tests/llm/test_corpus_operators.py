@@ -225,6 +225,18 @@ def test_licence_notices(spark, nothing):
     assert licence_scan.scan_licences(nothing).count() == 0
 
 
+def test_wrapped_licence_headers(spark):
+    # Usual headers in made-up files.
+    texts = ["/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public"
+             " License as published by\n * the Free Software Foundation.\n */\nint main() {}",
+             "# All rights reserved.\n#\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted"
+             " provided that the following conditions\n# are met:",
+             "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [(n["paragraph"], n["family"]) for n in r["licences"]] for r in licence_scan.scan_licences(docs).collect()}
+    assert got == {0: [(1, "GPL")], 1: [(2, "BSD")], 2: [(0, "CC-BY-NC")]}
+
+
 def test_quality_scores_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
