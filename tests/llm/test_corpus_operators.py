@@ -237,6 +237,19 @@ def test_wrapped_licence_headers(spark):
     assert got == {0: [(1, "GPL")], 1: [(2, "BSD")], 2: [(0, "CC-BY-NC")]}
 
 
+def test_every_similar_paragraph_is_classified(spark):
+    texts = ["Available under CC-BY 4.0.", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["family"] for r in licence_scan.scan_licences(docs).collect()} == {0: "CC-BY", 1: "MPL-2.0"}
+    draw, needed = random.Random(8), licence_scan.needed_words([])
+    for known in (w for wordings in licence_scan.NOTICES.values() for w in wordings):
+        words = licence_scan.WORD.findall(known.lower())
+        for _ in range(200):
+            part = " ".join(w for w in words if draw.random() < 0.9)
+            if len(licence_scan.grams(part) & licence_scan.grams(known)) >= 0.6 * len(licence_scan.grams(known)):
+                assert any(w in part for w in needed)
+
+
 def test_quality_scores_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
