@@ -26,7 +26,7 @@ MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 SLICE_BYTES = 4_000_000
 HELD_COUNTS = 1_000_000
-SHARD_CELLS = 4_000_000
+SHARD_CELLS = 500_000
 COUNTS = "lang string, source string, term string, n long, documents long"
 
 
