@@ -33,6 +33,10 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # str.split also splits at these four, which the tokenizer does not count as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Words of Latin letters, digits and ASCII signs, which normalisation only lower-cases, and
+# the pieces that the tokenizer splits them into.  Special tokens begin with "<|".
+_LATIN = re.compile("(?!.*<\\|)[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
+_PIECE = re.compile("'(?:[stmd]|re|ve|ll)|[a-z\u00df-\u017e]+|[0-9]|[^a-z0-9\u00df-\u017e]+")
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -41,13 +45,26 @@ class WordEncoder(dict):
     """Token ids (little-endian 32-bit) by word, each distinct word encoded once.
 
     The tokenizer drops white space and never joins characters across it, so a
-    text's ids are its words' ids in a row.
+    text's ids are its words' ids in a row.  Nor does it join letters, digits and signs,
+    so new words are put together from `pieces`, of which there are far fewer.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.pieces: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Add the ids of new words."""
+        split = [_PIECE.findall(w.lower()) if _LATIN.fullmatch(w) else [w] for w in words]
+        new = list({p for pieces in split for p in pieces if p not in self.pieces})
+        if len(self.pieces) + len(new) > CACHED_WORDS:
+            self.pieces.clear()
+            new = list({p for pieces in split for p in pieces})
+        if new:
+            self.pieces.update(zip(new, self.encode(new)))
+        self.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in zip(words, split))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -66,7 +83,7 @@ class WordEncoder(dict):
                     self.clear()
                     new = list(set(found))
                 if new:
-                    self.update(zip(new, self.encode(new)))
+                    self.learn(new)
                 yield b"".join(map(self.__getitem__, found))
 
 
