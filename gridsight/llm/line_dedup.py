@@ -1,15 +1,16 @@
 """Delete passages that repeat earlier text of the corpus, wherever they begin and end.
 
 A word goes if it stands in a run of `passage_words` words that also stands earlier
-in the corpus.  To compare all such runs would take a row for every word, so
-fingerprints find the stretches worth it:
+in the corpus.  To compare all such runs would take a row for every word, so winnowing
+finds the stretches worth it:
 
-1. Every word whose hash ends in three zero bits is a mark.  Where no mark comes for
-   as long as a passage has room for, every word is one.  The `run_words` words
-   from each mark on are a fingerprint.  Copies are marked alike, so two copies of a
-   passage share at least one fingerprint, wherever they stand.
-2. Around shared fingerprints, every run of `passage_words` words is joined to the
-   first place in the corpus that has it, and the words of later copies are deleted.
+1. Every word has a hash.  In each window of words that a passage has room for, the word
+   with the smallest hash is chosen, and the `run_words` words from there on are a
+   fingerprint.  Copies have the same windows, so all fingerprints of a repeated passage
+   are repeated, wherever it stands, and it has one at least.
+2. Only where no fingerprint is the corpus' only one of its kind, texts are read again.
+   There, every run of `passage_words` words is joined to the first place in the corpus
+   that has it, and the words of later copies are deleted.
 
 Each run has a first place of its own, so a passage may be put together from several
 earlier documents, and one in n documents costs n comparisons.
@@ -26,6 +27,8 @@ from gridsight.llm.common import SPACE, WORD, corpus, replace_text, words, writt
 
 PASSAGE_WORDS = 50
 RUN_WORDS = 15
+# Bits for a word's place in its text, below those for its hash.
+PLACE_BITS = 31
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,53 +36,78 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def word_table(docs: DataFrame, passage_words: int) -> DataFrame:
-    """The texts that can hold a passage, each once: `text_hash`, its first `doc_id` (null first) and word `hashes`."""
-    hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
-            .where(F.size("hashes") >= passage_words)
-            .groupBy("text_hash").agg(F.min(F.struct("doc_id")).alias("first"), F.first("hashes").alias("hashes"))
-            .select("text_hash", "first.doc_id", "hashes"))
+def _minima(values: Column, window: int, width: int = 1) -> Column:
+    """The smallest of each `window` values in a row, where `values` are those of each `width` already."""
+    if width == window:
+        return F.slice(values, F.lit(1), F.size(values) - window + 1)
+    steps = sorted({min(k * width, window - width) for k in (1, 2, 3)})
+    wider = F.transform(values, lambda x, i: F.least(x, *[F.get(values, i + step) for step in steps]))
+    return _bind(wider, lambda w: _minima(w, window, min(4 * width, window)))
 
 
-def _runs(hashes: Column, places: Column, length: int) -> Column:
-    """`place` and `run` (a hash of the `length` words from there on) for each place."""
-    return F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.xxhash64(F.slice(hashes, i + 1, F.lit(length))).alias("run")))
+def fingerprints(hashes: Column, passage_words: int, run_words: int) -> Column:
+    """The fingerprints of a text: `run` (a hash of its words) and the places `a` to `z` of the windows that chose it."""
+    # Hash above, place below: the smallest number tells where it stands.
+    numbers = F.transform(hashes, lambda h, i: F.shiftleft(h, PLACE_BITS) + i)
 
+    def changes(minima: Column) -> Column:
+        firsts = F.filter(F.transform(minima, lambda x, i: F.when(
+            (i == 0) | (F.get(minima, i - 1) != x), F.struct(i.alias("a"), x.alias("x")))), lambda c: c.isNotNull())
+        return _bind(firsts, lambda c: F.transform(c, lambda r, k: F.struct(
+            r["a"].alias("a"), (F.coalesce(F.get(c, k + 1)["a"], F.size(minima)) - 1).alias("z"),
+            _run(hashes, r["x"].bitwiseAND((1 << PLACE_BITS) - 1).cast("int"), run_words).alias("run"))))
 
-def fingerprints(texts: DataFrame, passage_words: int, run_words: int) -> DataFrame:
-    """The fingerprints of each text: `text_hash`, `place` (of the first word, from 0) and `run`."""
-    room = passage_words - run_words + 1
-    end = F.size("hashes") - run_words + 1
-    marks = F.filter(F.sequence(F.lit(0), end - 1), lambda i: F.get("hashes", i).bitwiseAND(F.lit(7)) == 0)
-    places = _bind(F.concat(F.array(F.lit(-1)), marks, F.array(end)), lambda edges: F.flatten(F.transform(
-        F.slice(edges, F.lit(2), F.size(edges)), lambda edge, k: F.when(
-            edge - F.get(edges, k) > room, F.sequence(F.get(edges, k) + 1, edge)).otherwise(F.array(edge)))))
-    places = F.filter(places, lambda i: i < end)
-    return texts.select("text_hash", F.explode(_runs(F.col("hashes"), places, run_words)).alias("x")).select("text_hash", "x.*")
+    return _bind(_bind(numbers, lambda n: _minima(n, passage_words - run_words + 1)), changes)
+
+
+def _run(hashes: Column, place: Column, length: int) -> Column:
+    """A hash of the `length` words from `place` on."""
+    return F.xxhash64(F.slice(hashes, place + 1, F.lit(length)))
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
+def text_table(docs: DataFrame, passage_words: int, run_words: int) -> DataFrame:
+    """The texts that can hold a passage, each once: `text_hash`, its first `doc_id` (null first), `n_words`, fingerprints `found`."""
+    found = _bind(_word_hashes(F.col("text")), lambda h: F.when(F.size(h) >= passage_words, F.struct(
+        F.size(h).alias("n_words"), fingerprints(h, passage_words, run_words).alias("found"))))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("x")).where("x is not null")
+            .groupBy("text_hash").agg(F.min(F.struct("doc_id")).alias("first"), F.first("x").alias("x"))
+            .select("text_hash", "first.doc_id", "x.*"))
+
+
+def repeated_stretches(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Where passages that stand twice can begin: `ranges` of places, both ends included, by `text_hash`."""
+    found = texts.select("text_hash", F.explode("found").alias("x")).select("text_hash", "x.*")
+    once = found.groupBy("run").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("text_hash", "a", "z")])
+    alone = once.where("n = 1").groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("a", "z"))).alias("alone"))
+    # No repeated passage begins at the places of a fingerprint that stands alone.
+    ranges = F.filter(F.arrays_zip(
+        F.concat(F.array(F.lit(0)), F.transform("alone", lambda r: r["z"] + 1)).alias("a"),
+        F.concat(F.transform("alone", lambda r: r["a"] - 1), F.array(F.col("n_words") - passage_words)).alias("z")),
+        lambda r: r["a"] <= r["z"])
+    everywhere = F.array(F.struct(F.lit(0).alias("a"), (F.col("n_words") - passage_words).alias("z")))
+    ranges = F.when(F.col("alone").isNull(), everywhere).otherwise(ranges)
+    return (texts.join(alone, "text_hash", "left").select("text_hash", "doc_id", ranges.alias("ranges"))
+            .where(F.size("ranges") > 0))
 
 
 def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_words: int = RUN_WORDS) -> DataFrame:
     """Per text that can hold a passage: `text_hash`, its first `doc_id` and the word `ranges` to delete, both ends included."""
-    texts = written(word_table(docs, passage_words), "texts")
-    found = written(fingerprints(texts, passage_words, run_words), "fingerprints")
-    shared = written(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "shared")
-    near = (found.join(shared, "run").groupBy("text_hash")
-            .agg(F.sort_array(F.collect_list("place")).alias("near")))
-    # A passage around a fingerprint begins at most `reach` words before it.
-    reach = passage_words - run_words
-    starts = _bind(F.col("near"), lambda near: F.flatten(F.transform(near, lambda p, k: _bind(
-        F.greatest(p - reach, F.when(k > 0, F.get(near, k - 1) + 1).otherwise(0)), lambda a: _bind(
-            F.least(p, F.size("hashes") - passage_words), lambda z: F.when(a <= z, F.sequence(a, z)).otherwise(
-                F.array().cast("array<int>")))))))
-    runs = written(texts.join(near, "text_hash").select("text_hash", "doc_id", F.explode(
-        _runs(F.col("hashes"), starts, passage_words)).alias("x")).select("text_hash", "doc_id", "x.*"), "runs")
+    texts = written(text_table(docs, passage_words, run_words), "texts")
+    near = repeated_stretches(texts, passage_words)
+    starts = F.flatten(F.transform("ranges", lambda r: F.sequence(r["a"], r["z"])))
+    again = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("text_hash"), "text").join(near, "text_hash")
+    runs = written(again.where(F.col("_id").eqNullSafe(F.col("doc_id"))).select("text_hash", "doc_id", F.explode(
+        _bind(_word_hashes(F.col("text")), lambda h: F.transform(starts, lambda i: F.struct(
+            i.alias("place"), _run(h, i, passage_words).alias("run"))))).alias("x")).select("text_hash", "doc_id", "x.*"), "runs")
     place = F.struct("doc_id", "text_hash", "place")
     first = written(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("run", "first"), "first")
     later = (runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("text_hash")
-             .agg(F.sort_array(F.collect_list("place")).alias("later")))
+             .agg(F.sort_array(F.collect_set("place")).alias("later")))
     ranges = _bind(F.col("later"), lambda later: F.arrays_zip(
         F.filter(later, lambda p, k: (k == 0) | (p - F.get(later, k - 1) > passage_words)).alias("a"),
         F.transform(F.filter(later, lambda p, k: (k == F.size(later) - 1) | (F.get(later, k + 1) - p > passage_words)),

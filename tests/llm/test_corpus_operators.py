@@ -119,6 +119,21 @@ def test_passages_are_equal_whatever_white_space_they_have(spark):
     assert got == {1: rows[0][1], 2: "second", 3: rows[2][1], 4: "fourth\r\nend"}
 
 
+def test_words_left_equal_those_of_a_plain_search(docs, rows, spark):
+    draw = random.Random(9)
+    pool = [nonsense(draw, 100).split() for _ in range(12)]
+    mixed = [(100 + k, " ".join(w for _ in range(draw.randint(1, 6)) for w in draw.choice(pool)[draw.randint(0, 70):]), None, 0, 1, "") for k in range(80)]
+    given = [r for r in rows if r[:2] != (5, "same id, other text")][:-2] + mixed
+    first, want = {}, {}
+    for doc_id, text, *_ in sorted(given, key=lambda r: r[0]):
+        found = WORD.findall(text or "")
+        gone = {p for k in range(len(found) - 49) if first.setdefault(tuple(found[k:k + 50]), (doc_id, k)) != (doc_id, k) for p in range(k, k + 50)}
+        want[doc_id] = [w for k, w in enumerate(found) if k not in gone]
+    assert sum(map(len, want.values())) < 0.9 * sum(len(WORD.findall(r[1] or "")) for r in given)
+    got = line_dedup.dedup_lines(spark.createDataFrame(given, SCHEMA)).collect()
+    assert {r["doc_id"]: WORD.findall(r["text"] or "") for r in got} == want
+
+
 def test_quality_statistics(docs, rows, nothing):
     def plain(text):
         w, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
