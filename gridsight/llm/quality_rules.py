@@ -198,9 +198,12 @@ def labelled_statistics(statistics: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the fixed limits and the rules learned from `labels`, unchanged."""
     measured = with_statistics(docs.select("doc_id", "text"))
-    measured = written(measured.select("row.doc_id", *measured.columns[1:]), "quality-statistics")
+    text_hash = F.xxhash64("row.text").alias("text_hash")
+    measured = written(measured.select("row.doc_id", text_hash, *measured.columns[1:]), "quality-statistics")
     rules = learn_rules(labelled_statistics(measured, labels))
-    return judge(with_statistics(docs), rules).where("kept").select("row.*")
+    good = judge(measured, rules).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    same = docs["doc_id"].eqNullSafe(good["_id"]) & (F.xxhash64(docs["text"]) == good["_hash"])
+    return docs.join(good, same, "left_semi")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
