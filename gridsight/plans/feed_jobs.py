@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,31 +12,39 @@ from gridsight.operators import readings as RD
 from gridsight.plans.common import readings
 from gridsight.schemas import READINGS
 from gridsight.session import warehouse_dir
-from gridsight.sources.sinks import append_new
+from gridsight.sources.sinks import append_new, materialize
 from gridsight.sources.tables import read_table
-from gridsight.streaming.incremental import merge_readings
+from gridsight.streaming.incremental import TableSet, merge_readings
 
 INGESTED_COLUMNS = [f.name for f in READINGS.fields] + ["date"]
 
 
-def ingest_batch(raw: DataFrame, table_path: str, quarantine_path: str) -> list:
-    """Validate one delivery, quarantine bad rows, write current readings by date.
+def ingest_batch(raw: DataFrame, tables: TableSet) -> list:
+    """Validate one delivery, quarantine bad rows, merge the others into the current readings by date.
 
     Stored readings stay unless the delivery has a later version.  Running it
     again on the same files changes neither table.  Returns the delivery's dates.
     """
     current, bad = RD.clean_readings(raw)
-    append_new(bad, quarantine_path, bad.columns)
-    return merge_readings(current.select(*INGESTED_COLUMNS), table_path, f"{table_path}_staging")
+    append_new(bad, tables.quarantine, bad.columns)
+    return merge_readings(materialize(current.select(*INGESTED_COLUMNS), "delivery"), tables)
+
+
+def feed_tables(spark: SparkSession, data_dir: str, purpose: str, out_dir: str | None = None) -> TableSet:
+    """The tables in `out_dir`, or else those kept for the feed in `data_dir`, apart from any other feed's."""
+    feed = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return TableSet(out_dir or f"{warehouse_dir(spark)}/{purpose}/{feed}")
 
 
 def ingest_readings(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
                     out_dir: str | None = None) -> DataFrame:
-    """Load readings with the declared schema into a date-partitioned current table."""
-    base = out_dir or warehouse_dir(spark)
-    table, quarantine = f"{base}/readings_current", f"{base}/readings_quarantine"
-    dates = ingest_batch(readings(spark, data_dir), table, quarantine)
-    return spark.read.parquet(table).filter(F.col("date").isin(*dates)).select(*INGESTED_COLUMNS)
+    """Load readings with the declared schema into a date-partitioned current table.
+
+    Deliveries from several folders are merged where they name the same `out_dir`.
+    """
+    tables = feed_tables(spark, data_dir, "ingested", out_dir)
+    dates = ingest_batch(readings(spark, data_dir), tables)
+    return tables.read(spark, tables.readings, dates).select(*INGESTED_COLUMNS)
 
 
 def late_arrivals_by_date(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:

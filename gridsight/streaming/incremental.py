@@ -17,15 +17,12 @@ A streaming query over the landing folder hands each batch of new files to
 Every step recomputes its partitions from stored state, so replaying a batch
 after a failure gives the same tables; the stream's checkpoint records which
 files and batches are done, so a restart resumes after the last finished batch.
-A merged partition is first written to a staging folder and then copied over
-the table, so no job overwrites a path it is reading, and a copy that was cut
-short is completed before the next batch.
+Tables are published as a whole (`sources/published.py`), so no job overwrites a path it
+is reading, and readers never miss a date, even if a batch stops halfway.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,45 +36,25 @@ from gridsight.operators.meters import DAILY_INPUT, meter_daily
 from gridsight.operators.readings import current_readings, split_valid
 from gridsight.operators.risk import percentile_bands
 from gridsight.schemas import READINGS
-from gridsight.sources.sinks import append_table, materialize, read_or_none, write_partitioned
+from gridsight.sources.published import PublishedTables
+from gridsight.sources.sinks import materialize
 
 STORED_COLUMNS = [f.name for f in READINGS.fields] + ["date"]
 HOURLY_INPUT = ["dt_id", "zone", "timestamp", "kW", "temp"]
 
 
-@dataclass(frozen=True)
-class TableSet:
-    """Folders of the tables the incremental jobs maintain, under one base folder."""
-    base: str
-
-    @property
-    def readings(self) -> str:
-        return f"{self.base}/readings_current"
+class TableSet(PublishedTables):
+    """The tables the incremental jobs maintain, under one base folder."""
+    readings = "readings_current"
+    meter_daily = "meter_daily"
+    hourly_load = "dt_hourly_load"
+    dt_hourly = "dt_hourly"
+    anomaly_scores = "anomaly_scores"
 
     @property
     def quarantine(self) -> str:
         return f"{self.base}/readings_quarantine"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.base}/_staging"
-
-    @property
-    def meter_daily(self) -> str:
-        return f"{self.base}/meter_daily"
-
-    @property
-    def hourly_load(self) -> str:
-        return f"{self.base}/dt_hourly_load"
-
-    @property
-    def dt_hourly(self) -> str:
-        return f"{self.base}/dt_hourly"
-
-    @property
-    def anomaly_scores(self) -> str:
-        return f"{self.base}/anomaly_scores"
-
 
 def _dates(df: DataFrame, col: str = "date") -> list:
     """Distinct dates of a batch.  Bounded by the calendar, not by the data size;
@@ -85,66 +62,35 @@ def _dates(df: DataFrame, col: str = "date") -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def _replace_partitions(df: DataFrame, path: str, staging: str) -> None:
-    """Replace the date partitions present in `df` in the table at `path`.
+def merged_readings(new: DataFrame, tables: TableSet) -> tuple[DataFrame, list]:
+    """Stored and `new` current readings (`STORED_COLUMNS`) of the dates that `new` touches, and these dates.
 
-    `df` may read from `path`; it is first written to a folder of its own below
-    `staging`, and the final overwrite reads only that copy.  A journal beside the
-    copies notes when one is complete and when it has been published, so that
-    `finish_publishing` can complete an overwrite that was cut short.
+    Stored readings of those dates stay unless `new` has a later version.
     """
-    spark = df.sparkSession
-    copy = uuid.uuid4().hex
-    df.write.partitionBy("date").parquet(f"{staging}/{copy}")
-    _note(spark, staging, copy, "complete")
-    _publish(spark, path, staging, copy)
-
-
-def _note(spark: SparkSession, staging: str, copy: str, state: str) -> None:
-    entry = spark.range(1).select(F.lit(copy).alias("copy"), F.lit(state).alias("state"),
-                                  F.current_timestamp().alias("at"))
-    append_table(entry, f"{staging}/journal")
-
-
-def _publish(spark: SparkSession, path: str, staging: str, copy: str) -> None:
-    write_partitioned(spark.read.parquet(f"{staging}/{copy}"), path)
-    _note(spark, staging, copy, "published")
-
+    touched = _dates(new)
+    stored = tables.read(new.sparkSession, tables.readings, touched)
+    if stored is None:
+        return new, touched
+    both = stored.select(*STORED_COLUMNS).unionByName(new).drop("date")
+    return current_readings(both).withColumn("date", F.to_date("timestamp")).select(*STORED_COLUMNS), touched
 
-def finish_publishing(spark: SparkSession, path: str, staging: str) -> None:
-    """Publish the copy whose overwrite of `path` was interrupted, if there is one.
 
-    An overwrite that stops halfway leaves dates missing in the table; the
-    complete copy still has them.  Only the latest copy can be unfinished, as
-    every batch starts with this step.
-    """
-    journal = read_or_none(spark, f"{staging}/journal")
-    if journal is None:
-        return
-    last = (journal.groupBy("copy").agg(F.min("at").alias("at"), F.max("state").alias("state"))
-            .orderBy(F.desc("at")).first())
-    if last["state"] == "complete":
-        _publish(spark, path, staging, last["copy"])
+def changed_dates(new: DataFrame, tables: TableSet) -> list:
+    """The dates of `new` on which it has a reading that is not stored exactly so."""
+    stored = tables.read(new.sparkSession, tables.readings, _dates(new))
+    return _dates(new if stored is None else new.exceptAll(stored.select(*STORED_COLUMNS)))
 
 
-def merge_readings(new: DataFrame, path: str, staging: str) -> list:
-    """Merge current readings (`STORED_COLUMNS`) into the table at `path`; returns their dates.
+def merge_readings(new: DataFrame, tables: TableSet) -> list:
+    """Merge current readings into the stored ones and publish them; returns the dates of `new`.
 
-    Stored readings of those dates stay unless `new` has a later version.
+    A delivery that is already stored publishes nothing, so repeating it takes no storage.
     """
-    spark = new.sparkSession
-    finish_publishing(spark, path, staging)
-    touched = _dates(new)
-    if not touched:
-        return touched
-    existing = read_or_none(spark, path)
-    rows = new
-    if existing is not None:
-        old = existing.filter(F.col("date").isin(*touched)).select(*STORED_COLUMNS)
-        rows = current_readings(old.unionByName(new).drop("date")).withColumn(
-            "date", F.to_date("timestamp")).select(*STORED_COLUMNS)
-    _replace_partitions(rows, path, staging)
-    return touched
+    dates = changed_dates(new, tables)
+    if dates:
+        rows, _ = merged_readings(new.filter(F.col("date").isin(*dates)), tables)
+        tables.publish(rows, tables.readings)
+    return _dates(new)
 
 
 def upsert_readings(batch: DataFrame, batch_id: int, tables: TableSet) -> list:
@@ -154,7 +100,7 @@ def upsert_readings(batch: DataFrame, batch_id: int, tables: TableSet) -> list:
         .write.mode("overwrite").parquet(f"{tables.quarantine}/batch={int(batch_id)}"))
     new = current_readings(valid).withColumn("date", F.to_date("timestamp"))
     new = new.select(*STORED_COLUMNS).persist()
-    touched = merge_readings(new, tables.readings, f"{tables.staging}/readings")
+    touched = merge_readings(new, tables)
     new.unpersist()
     return touched
 
@@ -166,14 +112,12 @@ def refresh_daily(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     Every daily measure, run count and peer statistic depends only on the
     readings of its own date, so the touched dates are all that change.
     """
-    cur = (spark.read.parquet(tables.readings).filter(F.col("date").isin(*dates))
-           .select(*DAILY_INPUT))
+    cur = tables.read(spark, tables.readings, dates).select(*DAILY_INPUT)
     daily = meter_daily(cur, night_hours=s.night_hours_feature, low_kw=s.low_load_kw,
                         longer_than=s.low_run_longer_than, prefix_length=s.peer_prefix_length,
                         theft_prefix=s.theft_prefix,
                         stage=lambda d: materialize(d, "refresh_daily_measures"))
-    _replace_partitions(daily, tables.meter_daily,
-                        f"{tables.staging}/meter_daily")
+    tables.publish(daily, tables.meter_daily)
 
 
 def _lag_history(hourly_load: DataFrame, dates: list, max_lag: int, frame_days: int,
@@ -215,12 +159,10 @@ def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     transformer-hour) and rewritten whole; only the history those rows depend
     on is read (see `_lag_history`).  Returns the rewritten feature dates.
     """
-    cur = (spark.read.parquet(tables.readings).filter(F.col("date").isin(*dates))
-           .select(*HOURLY_INPUT))
+    cur = tables.read(spark, tables.readings, dates).select(*HOURLY_INPUT)
     load = hourly_load(cur).withColumn("date", F.to_date("timestamp_hour"))
-    _replace_partitions(load, tables.hourly_load,
-                        f"{tables.staging}/hourly_load")
-    hist = _lag_history(spark.read.parquet(tables.hourly_load), dates, max(s.lags, default=0),
+    tables.publish(load, tables.hourly_load)
+    hist = _lag_history(tables.read(spark, tables.hourly_load), dates, max(s.lags, default=0),
                         s.same_hour_days, history_days).drop("date")
     w = Window.partitionBy("dt_id").orderBy("timestamp_hour", "zone")
     srcs = [F.to_date(F.lag("timestamp_hour", n).over(w)).alias(f"_src{n}") for n in s.lags]
@@ -240,8 +182,7 @@ def refresh_hourly(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     affected = _dates(feats.filter(hit))
     if affected:
         out = feats.filter(F.col("date").isin(*affected)).drop(*[f"_src{n}" for n in s.lags])
-        _replace_partitions(out, tables.dt_hourly,
-                            f"{tables.staging}/dt_hourly")
+        tables.publish(out, tables.dt_hourly)
     return affected
 
 
@@ -253,7 +194,7 @@ def refresh_scores(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     arrays and training cut-off per transformer); nothing is refitted.  Bands
     use the percentiles of each whole date, which the date's rows alone decide.
     """
-    daily = spark.read.parquet(tables.meter_daily).filter(F.col("date").isin(*dates))
+    daily = tables.read(spark, tables.meter_daily, dates)
     feats = impute_features(daily)
     trees = detectors.select(*[f.name for f in MODEL_SCHEMA.fields])
     scored = with_outlier_flag(score_meters(feats, trees), detectors.select("dt_id", "cutoff"))
@@ -262,8 +203,7 @@ def refresh_scores(spark: SparkSession, tables: TableSet, dates: list, batch_id:
     banded = percentile_bands(scored, s.high_quantile, s.medium_quantile).select(
         "meter_id", "dt_id", "zone", "date", "score", "is_pred_anomaly", "risk_level",
         "is_fraud_groundtruth")
-    _replace_partitions(banded, tables.anomaly_scores,
-                        f"{tables.staging}/anomaly_scores")
+    tables.publish(banded, tables.anomaly_scores)
 
 
 def ingest_files(stream: DataFrame, tables: TableSet, checkpoint: str,

@@ -91,7 +91,7 @@ def test_upsert_applies_each_file_once_and_resumes_after_a_stop(spark):
     ], 1_700_000_003)
     run()
     run()   # nothing new: no change
-    rows = spark.read.parquet(tables.readings).orderBy("meter_id", "timestamp").collect()
+    rows = tables.read(spark, tables.readings).orderBy("meter_id", "timestamp").collect()
     assert [(r.meter_id, r.timestamp, r.kW, r.source_file) for r in rows] == [
         ("M1", t, 5.0, "F/b.csv"), ("M1", t + timedelta(days=2), 2.0, "F/b.csv")]
     assert {str(r.date) for r in rows} == {"2026-03-01", "2026-03-03"}
@@ -140,7 +140,7 @@ def test_csv_deliveries_are_read_with_the_declared_schema(spark):
         fh.write("\n".join(lines) + "\n")
     tables = TableSet(f"{base}/tables")
     ingest_files(reading_stream(spark, landing, fmt="csv"), tables, ck)
-    rows = {(r.meter_id, r.timestamp): r for r in spark.read.parquet(tables.readings).collect()}
+    rows = {(r.meter_id, r.timestamp): r for r in tables.read(spark, tables.readings).collect()}
     assert rows[("M1", datetime(2026, 3, 1, 0, 15))].kW == 1.5
     gap = rows[("M1", datetime(2026, 3, 1, 0, 30))]
     assert gap.kW is None and gap.voltage is None and gap.tamper_type is None
