@@ -18,6 +18,8 @@ class Settings:
     holidays: tuple[date, ...] = (date(2026, 3, 10), date(2026, 3, 21))
     test_start: datetime = datetime(2026, 3, 24, 0, 0)
     test_end: datetime = datetime(2026, 3, 30, 23, 0)
+    # The night whose delivery the nightly run takes up.
+    night: date = date(2026, 3, 31)
 
     # Meter rules: billing-ratio and night-use thresholds, money per kWh.
     unit_lie_threshold: float = 1.5

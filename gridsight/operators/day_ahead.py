@@ -85,7 +85,7 @@ def forecast_day(load: DataFrame, day: date, holidays=()) -> DataFrame:
     weights = blend_weights(rows)
     blend = sum((F.lit(w) * F.col(p) for w, p in zip(weights, PREDICTORS)), F.lit(0.0))
     return (rows.filter(F.col("timestamp_hour") >= F.lit(day).cast("timestamp_ntz"))
-            .select("dt_id", "zone", "timestamp_hour", F.greatest(F.round(blend, 6), F.lit(0.0)).alias("mw_pred")))
+            .select("dt_id", "zone", "timestamp_hour", F.when(blend < 0, 0.0).otherwise(F.round(blend, 6)).alias("mw_pred")))
 
 
 def zone_overloads(forecast: DataFrame, load: DataFrame, day: date, weeks: int = 4) -> DataFrame:

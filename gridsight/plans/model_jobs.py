@@ -322,17 +322,18 @@ def nightly_scoring_from_saved_models(spark: SparkSession, data_dir: str, s: Set
                                       out_dir: str | None = None) -> DataFrame:
     """Score the newest day from stored models, without refitting.
 
-    Fits and stores models only when none exist yet (first run).  Writes the
+    The latest version of each model kind is the one in force; models are fitted and
+    stored only when none exist yet (first run).  Writes the
     day's forecast results and anomaly scores; returns the anomaly scores.
     """
     base = out_dir or warehouse_dir(spark)
     fpath, dpath = model_path(spark, "forecast", base), model_path(spark, "detector", base)
-    f_models, d_models = read_or_none(spark, fpath), read_or_none(spark, dpath)
-    if f_models is None:
-        f_models = fit_forecast(spark, forecast_rows(spark, data_dir, s), s, fpath)
-    if d_models is None:
+    if read_or_none(spark, fpath) is None:
+        fit_forecast(spark, forecast_rows(spark, data_dir, s), s, fpath)
+    if read_or_none(spark, dpath) is None:
         feats, _ = detector_inputs(spark, data_dir, s)
-        d_models = _fit_detect(spark, feats, s, dpath)
+        _fit_detect(spark, feats, s, dpath)
+    f_models, d_models = load_models(spark, fpath), load_models(spark, dpath)
     day = s.scoring_day.isoformat()
     forecast = forecast_results(_day_predictions(spark, data_dir, s, f_models),
                                 read_table(spark, data_dir, "dt_master"), s)

@@ -42,6 +42,22 @@ def with_forecast_hour(load: DataFrame, at) -> DataFrame:
     return rows.withColumn("temp", F.when(F.col("timestamp_hour") == at, known).otherwise(F.col("temp")))
 
 
+def risk_map(read: DataFrame, forecast: DataFrame, dt_master: DataFrame, s: Settings) -> DataFrame:
+    """Band and place of each pair of transformer and zone in `read`, and the worst band of its zone.
+
+    `forecast` has mw_pred and overload_prob for one hour; a pair without one has no band.
+    """
+    capacity = L.dt_capacities(dt_master).select("dt_id", (F.col("capacity") / F.lit(1000.0)).alias("capacity_mw"))
+    banded = (read.join(forecast.select("dt_id", "zone", "mw_pred", "overload_prob"), ["dt_id", "zone"], "left")
+              .join(capacity, "dt_id", "left")
+              .withColumn("risk_level", R.capacity_band(red=s.red_share, amber=s.amber_share)))
+    banded = materialize(R.with_dt_location(banded, dt_master), "risk_map")
+    rank = F.array_position(F.array(*map(F.lit, R.BANDS)), F.col("risk_level"))
+    worst = banded.groupBy("zone").agg(F.min_by("risk_level", rank).alias("zone_severity"))
+    return banded.join(worst, "zone", "left").select(
+        "dt_id", "zone", "mw_pred", "capacity_mw", "risk_level", "overload_prob", "lat", "long", "zone_severity")
+
+
 def model_risk_map(spark: SparkSession, data_dir: str, s: Settings = DEFAULT, zone: str | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Band, overload share and place of every transformer at the evening hour, from its load model.
@@ -55,20 +71,27 @@ def model_risk_map(spark: SparkSession, data_dir: str, s: Settings = DEFAULT, zo
     rows = materialize(FC.with_split(FC.complete_rows(hourly, target=None), s.test_start, s.test_end)
                        .withColumn("capacity_mw", F.col("capacity") / F.lit(1000.0)), "forecast_rows")
     forecast = FC.predict(rows.filter(F.col("timestamp_hour") == at), fit_forecast(spark, rows, s))
-    capacity = L.dt_capacities(dt_master).select("dt_id", (F.col("capacity") / F.lit(1000.0)).alias("capacity_mw"))
     read = load.filter(F.to_date("timestamp_hour") == F.lit(s.scoring_day)).select("dt_id", "zone").distinct()
-    banded = (read.join(forecast.select("dt_id", "zone", "mw_pred", "overload_prob"), ["dt_id", "zone"], "left")
-              .join(capacity, "dt_id", "left")
-              .withColumn("risk_level", R.capacity_band(red=s.red_share, amber=s.amber_share)))
-    banded = materialize(R.with_dt_location(banded, dt_master), "risk_map")
-    rank = F.array_position(F.array(*map(F.lit, R.BANDS)), F.col("risk_level"))
-    worst = banded.groupBy("zone").agg(F.min_by("risk_level", rank).alias("zone_severity"))
-    out = _published(banded.join(worst, "zone", "left").select(
-        "dt_id", "zone", "mw_pred", "capacity_mw", "risk_level", "overload_prob", "lat", "long", "zone_severity"),
-        "risk_map", s, out_dir)
+    out = _published(risk_map(read, forecast, dt_master, s), "risk_map", s, out_dir)
     return out.filter(F.col("zone") == zone) if zone else out
 
 
+LISTED_MEASURES = ["real_units_day", "billed_units_day", "unit_lie_ratio", "night_ratio", "tamper_spikes"]
+
+
+def ranked(rows: DataFrame) -> DataFrame:
+    """The inspection list in its order, largest loss first."""
+    return global_position(rows, "est_loss_day", F.asc("meter_id"), F.asc("dt_id")).select(
+        "position", "meter_id", "dt_id", "zone", "score", "risk_level", "est_loss_day", "reason", "is_fraud_groundtruth")
+
+
+def inspection_list(banded: DataFrame, whitelist: DataFrame, s: Settings) -> DataFrame:
+    """Flagged meters with loss and reason, without exempt ones, from banded scores with `LISTED_MEASURES`."""
+    kept = R.apply_whitelist(R.flagged(banded), whitelist)
+    kept = R.with_reason(R.with_loss(kept, s.rupees_per_kwh), s.unit_lie_threshold, s.night_ratio_threshold)
+    return ranked(materialize(kept, "flagged"))
+
+
 def model_inspection_list(spark: SparkSession, data_dir: str, s: Settings = DEFAULT, zone: str | None = None,
                           limit: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Meters to inspect by the detectors' scores, largest loss first, without exempt meters.
@@ -76,17 +99,8 @@ def model_inspection_list(spark: SparkSession, data_dir: str, s: Settings = DEFA
     The whole list is written for the desk; `zone` and `limit` narrow what is returned.
     """
     feats, extra = detector_inputs(spark, data_dir, s)
-    banded = anomaly_scores(day_scores(spark, feats, extra, s), s, keep=[
-        "real_units_day", "billed_units_day", "unit_lie_ratio", "night_ratio", "tamper_spikes"])
-    kept = R.apply_whitelist(R.flagged(banded), read_table(spark, data_dir, "whitelist"))
-    kept = R.with_reason(R.with_loss(kept, s.rupees_per_kwh), s.unit_lie_threshold, s.night_ratio_threshold)
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        return global_position(rows, "est_loss_day", F.asc("meter_id"), F.asc("dt_id")).select(
-            "position", "meter_id", "dt_id", "zone", "score", "risk_level", "est_loss_day", "reason",
-            "is_fraud_groundtruth")
-
-    out = _published(ranked(materialize(kept, "flagged")), "inspection_list", s, out_dir)
+    banded = anomaly_scores(day_scores(spark, feats, extra, s), s, keep=LISTED_MEASURES)
+    out = _published(inspection_list(banded, read_table(spark, data_dir, "whitelist"), s), "inspection_list", s, out_dir)
     if zone:
         out = ranked(out.filter(F.col("zone") == zone).drop("position"))
     return out.filter(F.col("position") <= limit) if limit is not None else out
