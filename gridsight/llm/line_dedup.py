@@ -49,15 +49,19 @@ def fingerprints(hashes: Column, passage_words: int, run_words: int) -> Column:
     """The fingerprints of a text: `run` (a hash of its words) and the places `a` to `z` of the windows that chose it."""
     # Hash above, place below: the smallest number tells where it stands.
     numbers = F.transform(hashes, lambda h, i: F.shiftleft(h, PLACE_BITS) + i)
+    room, last = passage_words - run_words + 1, F.size(hashes) - passage_words
 
-    def changes(minima: Column) -> Column:
-        firsts = F.filter(F.transform(minima, lambda x, i: F.when(
-            (i == 0) | (F.get(minima, i - 1) != x), F.struct(i.alias("a"), x.alias("x")))), lambda c: c.isNotNull())
-        return _bind(firsts, lambda c: F.transform(c, lambda r, k: F.struct(
-            r["a"].alias("a"), (F.coalesce(F.get(c, k + 1)["a"], F.size(minima)) - 1).alias("z"),
-            _run(hashes, r["x"].bitwiseAND((1 << PLACE_BITS) - 1).cast("int"), run_words).alias("run"))))
+    def place(x: Column) -> Column:
+        return x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
 
-    return _bind(_bind(numbers, lambda n: _minima(n, passage_words - run_words + 1)), changes)
+    def described(chosen: Column) -> Column:
+        # A number is chosen as soon as a window reaches it, or when the smaller one before it is left behind.
+        firsts = F.transform(chosen, lambda x, k: F.when(k == 0, 0).when(x < F.get(chosen, k - 1), place(x) - room + 1)
+                             .otherwise(place(F.get(chosen, k - 1)) + 1))
+        return _bind(firsts, lambda first: F.transform(chosen, lambda x, k: F.struct(
+            F.get(first, k).alias("a"), (F.coalesce(F.get(first, k + 1), last + 1) - 1).alias("z"), _run(hashes, place(x), run_words).alias("run"))))
+
+    return _bind(F.array_distinct(_bind(numbers, lambda n: _minima(n, room))), described)
 
 
 def _run(hashes: Column, place: Column, length: int) -> Column:
