@@ -65,3 +65,12 @@ def running_total(df: DataFrame, group: str, order: str, amount: str, out: str)
     return (sliced.join(sums, [group, "_slice"])
             .withColumn(out, F.col("_base") + F.coalesce(F.sum(amount).over(inside), F.lit(0)))
             .drop("_slice", "_base"))
+
+
+def byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the others follow from 256 on.
+    """
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+    return "".join(chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsight.llm.common import corpus, running_total, written
+from gridsight.llm.common import byte_characters, corpus, running_total, written
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -41,30 +41,45 @@ _PIECE = re.compile("'(?:[stmd]|re|ve|ll)|[a-z\u00df-\u017e]+|[0-9]|[^a-z0-9\u00
 _encoders: dict[int, WordEncoder] = {}
 
 
+class PieceIds(dict):
+    """Token ids (little-endian 32-bit) of lower-case pieces, which the tokenizer's model encodes as they are."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model, self.bytes = model, byte_characters()
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece.encode().decode("latin-1").translate(self.bytes)
+        self[piece] = ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled))
+        return ids
+
+
 class WordEncoder(dict):
     """Token ids (little-endian 32-bit) by word, each distinct word encoded once.
 
     The tokenizer drops white space and never joins characters across it, so a
     text's ids are its words' ids in a row.  Nor does it join letters, digits and signs,
-    so new words are put together from `pieces`, of which there are far fewer.
+    so new words are put together from pieces, of which there are fewer.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = PieceIds(self.tokenizer.model)
 
     def learn(self, words: list[str]) -> None:
         """Add the ids of new words."""
-        split = [_PIECE.findall(w.lower()) if _LATIN.fullmatch(w) else [w] for w in words]
-        new = list({p for pieces in split for p in pieces if p not in self.pieces})
-        if len(self.pieces) + len(new) > CACHED_WORDS:
+        if len(self.pieces) > CACHED_WORDS:
             self.pieces.clear()
-            new = list({p for pieces in split for p in pieces})
-        if new:
-            self.pieces.update(zip(new, self.encode(new)))
-        self.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in zip(words, split))
+        other = []
+        for word in words:
+            if _LATIN.fullmatch(word):
+                self[word] = b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower())))
+            else:
+                other.append(word)
+        if other:
+            self.update(zip(other, self.encode(other)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

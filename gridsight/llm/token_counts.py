@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsight.llm.common import corpus
+from gridsight.llm.common import byte_characters, corpus
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -38,15 +38,6 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200
 _counters: dict[int, PrefixCounter] = {}
 
 
-def _byte_characters() -> str:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves; the others follow from 256 on.
-    """
-    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
-    return "".join(chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256))
-
-
 def _units(first: int, last: int) -> str:
     """The pattern of a unit of text for characters from `first` to `last`.
 
@@ -77,7 +68,7 @@ class PrefixCounter(dict):
         super().__init__()
         self.model = Tokenizer.from_str(definition).model
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.bytes = _byte_characters()
+        self.bytes = byte_characters()
         self.tokens = Automaton()
         description = json.loads(definition)
         special = sorted((t["content"] for t in description["added_tokens"]), key=len, reverse=True)
