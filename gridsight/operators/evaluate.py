@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridsight.operators.groups import in_ranges
+
 
 def _zero_div(num, den) -> F.Column:
     return F.coalesce(F.try_divide(num, F.nullif(den, F.lit(0))), F.lit(0.0)).cast("double")
@@ -93,35 +95,23 @@ def feature_baseline_report(hourly: DataFrame, daily: DataFrame, test_start,
     return long.withColumn("passed", passed)
 
 
-def cumulative_from_top(values: DataFrame, score: str, sums: list[str], by=("date",),
-                        buckets: int | None = None) -> DataFrame:
+def cumulative_from_top(values: DataFrame, score: str, sums: list[str], by=("date",)) -> DataFrame:
     """For every distinct score, the sums of `sums` over rows with a score at or above it.
 
     An exact running total in descending score order that never puts a whole
-    group in one task: approximate quantiles cut the scores into `buckets`
-    (default: the shuffle partition count) ranges (equal scores always share a range), bucket totals are accumulated
-    over the few bucket rows, and each range adds its own running total to its
-    offset.  Returns one row per (by..., score) with the accumulated columns.
+    group in one task: each range of scores (see `in_ranges`) adds its own running total
+    to the sums of its group's ranges above it.  Returns one row per (by..., score)
+    with the accumulated columns.
     """
     by = list(by)
-    buckets = buckets or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_score = values.groupBy(*by, score).agg(*[F.sum(c).alias(c) for c in sums])
-    qs = [i / buckets for i in range(1, max(buckets, 2))]
-    cuts = per_score.groupBy(*by).agg(
-        F.percentile_approx(score, F.array(*[F.lit(q) for q in qs]), 100 * max(buckets, 2)).alias("_cuts"))
-    bucketed = (per_score.join(cuts, by, "left")
-                .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col(score))))
-                .drop("_cuts"))
-    totals = bucketed.groupBy(*by, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    above = Window.partitionBy(*by).orderBy(F.desc("_b")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0))
-                                         .alias(f"_o_{c}") for c in sums])
-    inner = Window.partitionBy(*by, "_b").orderBy(F.desc(score)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (bucketed.join(offsets, by + ["_b"], "left")
-            .select(*by, score, *[(F.sum(c).over(inner) + F.col(f"_o_{c}")).alias(c)
-                                  for c in sums]))
+    order = [*map(F.asc, by), F.desc(score)]
+    per_score = in_ranges(values.groupBy(*by, score).agg(*[F.sum(c).alias(c) for c in sums]), *order)
+    above = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_score.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+               .select(*by, "_range", *[F.coalesce(F.sum(f"_t_{c}").over(above), F.lit(0)).alias(f"_o_{c}") for c in sums]))
+    inner = Window.partitionBy(*by, "_range").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_score.join(offsets, by + ["_range"])
+            .select(*by, score, *[(F.sum(c).over(inner) + F.col(f"_o_{c}")).alias(c) for c in sums]))
 
 
 def best_cutoff(scored: DataFrame, score: str = "score", label: str = "label",

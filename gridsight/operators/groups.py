@@ -13,9 +13,11 @@ itself as redundant, leaving the merged partitions in place).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from gridsight.sources.sinks import materialize
+
 BUCKET = "_group_bucket"
 
 
@@ -36,3 +38,13 @@ def spread_groups(df: DataFrame, *keys: str) -> GroupedData:
     n = model_partitions(df)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
     return df.withColumn(BUCKET, bucket).repartition(n, BUCKET).groupBy(BUCKET, *keys)
+
+
+def in_ranges(df: DataFrame, *order: Column) -> DataFrame:
+    """`df` with `_range`: consecutive numbers of ranges of the order, dealt by Spark's range partitioning.
+
+    Rows that are equal in `order` share a range.  Running totals over a large table take a
+    window within each range and add the totals of the ranges before it, of which there are
+    as many as tasks.  The rows are written once, as the bounds are drawn anew by every job.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridsight.operators.groups import in_ranges
+
 AUDIT_COLUMNS = ["time", "action", "meter_id", "user", "reason", "is_fraud"]
 
 
@@ -194,36 +196,20 @@ def threshold_events(thresholds: DataFrame) -> DataFrame:
                              F.lit(None).cast("boolean").alias("is_fraud"))
 
 
-def global_position(df: DataFrame, order_col: str, *ties: Column, buckets: int | None = None,
-                    name: str = "position") -> DataFrame:
+def global_position(df: DataFrame, order_col: str, *ties: Column, name: str = "position") -> DataFrame:
     """1-based position by `order_col` descending, then `ties`, computed without
     moving the table into one task.
 
-    Approximate quantiles of `order_col` cut the rows into `buckets` ranges (default: the
-    shuffle partition count; equal values
-    share a range); each range is numbered by a window of its own and shifted by
-    the number of rows in the ranges above it, which is a running total over a
-    handful of range rows.  `order_col` and `ties` must identify a row.
+    Rows are numbered within ranges of that order, after the rows of the ranges before
+    (see `in_ranges`).  `order_col` and `ties` must identify a row.
     """
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.unix_micros(F.col(order_col).cast("timestamp")) \
-        if dict(df.dtypes)[order_col].startswith("timestamp") else F.col(order_col)
-    keyed = df.withColumn("_key", key.cast("double"))
-    qs = [i / buckets for i in range(1, max(buckets, 2))]
-    cuts = keyed.agg(F.percentile_approx("_key", F.array(*[F.lit(q) for q in qs]), 100 * max(buckets, 2))
-                     .alias("_cuts"))
-    # `cuts` has exactly one row; the constant key attaches it to every row.
-    bucketed = (keyed.withColumn("_k", F.lit(0)).join(cuts.withColumn("_k", F.lit(0)), "_k")
-                .withColumn("_b", F.coalesce(
-                    F.size(F.filter("_cuts", lambda c: c < F.col("_key"))), F.lit(0)))
-                .drop("_cuts", "_k"))
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy("_b").orderBy(F.desc(order_col), *ties)
-    return (bucketed.join(offsets, "_b", "left")
-            .withColumn(name, (F.row_number().over(inner) + F.col("_off")).cast("long"))
-            .drop("_b", "_off", "_key"))
+    order = [F.desc(order_col), *ties]
+    rows = in_ranges(df, *order)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return rows.join(offsets, "_range").withColumn(name, position.cast("long")).drop("_range", "_before")
 
 
 def audit_trail(audit: DataFrame) -> DataFrame:
