@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsight.config import DEFAULT, Settings
 from gridsight.operators.load import dt_hourly
 from gridsight.operators.meters import DAILY_INPUT, day_range, meter_daily
-from gridsight.operators.readings import current_readings
+from gridsight.operators.readings import KEY, current_readings
+from gridsight.schemas import READINGS
 from gridsight.sources.sinks import materialize
 from gridsight.sources.tables import read_table
+from gridsight.streaming.incremental import STORED_COLUMNS, TableSet
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +27,36 @@ def reading_dates(spark: SparkSession, data_dir: str) -> list:
     return sorted(r[0] for r in days.collect() if r[0] is not None)
 
 
+def stored_readings(spark: SparkSession, start=None, end=None) -> DataFrame | None:
+    """Clean current readings of the dates from `start` to `end`, if the session names published ones.
+
+    The setting `gridsight.readings` names the folder that `ingest_batch` or the nightly
+    run publishes to.  Only the folders of these dates are listed and read.
+    """
+    base = spark.conf.get("gridsight.readings", None)
+    if not base:
+        return None
+    tables, days = TableSet(base), None
+    if start is not None:
+        first, last = (date(*x.timetuple()[:3]) for x in (start, end or start))
+        days = [e.date for e in tables.entries(spark) if e.table == tables.readings and first <= e.date <= last]
+    found = tables.read(spark, tables.readings, days)
+    return spark.createDataFrame([], READINGS) if found is None else found.select(*STORED_COLUMNS)
+
+
 def current(spark: SparkSession, data_dir: str, columns, start=None, end=None) -> DataFrame:
     """Current readings restricted to `columns` (and optionally a time range).
 
     The range filter is applied to the raw scan, before de-duplication, so it
     reaches the Parquet reader; every version of a reading shares its timestamp,
-    so filtering first never changes which version is current.
+    so filtering first never changes which version is current.  Published readings
+    (see `stored_readings`) are current already and need no shuffle.
     """
     cols = list(dict.fromkeys([*columns, "meter_id", "timestamp", "received_at"]))
+    stored = stored_readings(spark, start, end)
+    if stored is not None:
+        stored = stored.select(*KEY, *[c for c in cols if c not in KEY])
+        return stored if start is None else day_range(stored, start, end)
     raw = readings(spark, data_dir).select(*cols)
     if start is not None:
         raw = day_range(raw, start, end)
@@ -77,12 +103,7 @@ def hourly_features_on(spark: SparkSession, data_dir: str, day, s: Settings = DE
     if lags:
         hourly = hourly_features(spark, data_dir, s)
     else:
-        start = F.lit(day).cast("timestamp_ntz") - F.expr(f"INTERVAL {s.same_hour_days} DAYS")
-        cols = list(dict.fromkeys([*HOURLY_INPUT, "meter_id", "timestamp", "received_at"]))
-        raw = readings(spark, data_dir).select(*cols)
-        end = F.lit(day).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-        raw = raw.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-        cur = current_readings(raw)
+        cur = current(spark, data_dir, HOURLY_INPUT, start=day - timedelta(days=s.same_hour_days), end=day + timedelta(days=1))
         dt_master = read_table(spark, data_dir, "dt_master")
         hourly = dt_hourly(cur, dt_master, holidays=s.holidays, lags=(), days=s.same_hour_days)
     lo = F.lit(day).cast("timestamp_ntz")

@@ -3,7 +3,8 @@
 import os
 from datetime import date
 
-from gridsight.plans import feed_jobs
+from compare import close, normalise
+from gridsight.plans import common, feed_jobs, meter_reports, transformer_reports
 from gridsight.sources.published import PublishedTables
 from gridsight.sources.tables import read_table
 from gridsight.streaming.incremental import TableSet
@@ -59,3 +60,21 @@ def test_reading_one_date_lists_only_its_folder(spark, tmp_path):
     tables.publish(frame(spark, (D1, 1), (D2, 2), (D3, 3)), "a")
     files = tables.read(spark, "a", [D2]).inputFiles()
     assert files and all("date=2026-03-02" in f for f in files)
+
+
+def test_reports_on_published_readings_read_only_their_day(spark, tmp_path, data_root_dir):
+    folder, tables, day = os.path.join(data_root_dir, "sf0.001"), TableSet(str(tmp_path)), date(2026, 3, 30)
+    reports = [meter_reports.daily_loss_ranking, transformer_reports.dt_load_curve, transformer_reports.risk_snapshot]
+    rows = lambda: [normalise([tuple(r) for r in report(spark, folder).collect()]) for report in reports]
+    want = rows()
+    feed_jobs.ingest_batch(common.readings(spark, folder), tables)
+    spark.conf.set("gridsight.readings", tables.base)
+    try:
+        got = rows()
+        scan = common.current(spark, folder, ["kW"], start=day)
+        none = common.current(spark, folder, ["kW"], start=date(2030, 1, 1)).count()
+    finally:
+        spark.conf.unset("gridsight.readings")
+    assert all(want) and all(close(a, b) for a, b in zip(got, want))
+    assert {f.split("date=")[1][:10] for f in scan.inputFiles()} == {"2026-03-30"} and none == 0
+    assert "Exchange" not in scan._jdf.queryExecution().executedPlan().toString()
