@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,6 +49,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def first_by_hash(rows: DataFrame, n: int, among: int, *ties: str) -> list[Row]:
+    """The `n` rows with the smallest hash of `doc_id`, a sample that does not depend on the layout.
+
+    `among` is about how many rows there are.  Only the share of hashes that should hold
+    twice `n` rows is sorted, or else every task would send `n` rows to the driver.
+    """
+    number = F.xxhash64("doc_id")
+    share = 2 * n / max(among, 1)
+    if share < 1:
+        few = rows.where(number < int(share * 2**64) - 2**63).orderBy(number, *ties).limit(n).collect()
+        if len(few) == n:
+            return few
+    return rows.orderBy(number, *ties).limit(n).collect()
+
+
 def running_total(df: DataFrame, group: str, order: str, amount: str, out: str) -> DataFrame:
     """Add `out`: the sum of `amount` over the rows before this one in its group.
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsight.llm.common import corpus
+from gridsight.llm.common import corpus, first_by_hash
 from gridsight.llm.licence_notices import NOTICES, OTHER
 
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
@@ -162,8 +162,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     paragraph each of at most 2,000 documents, taken by hash.
     """
     first_line = F.substring_index("text", "\n", 1)
-    background = [r[0] for r in docs.select(first_line.alias("line"), "doc_id").where("line is not null")
-                  .orderBy(F.xxhash64("doc_id"), "line").limit(BACKGROUND_ROWS).collect()]
+    lines = docs.select(first_line.alias("line"), "doc_id").where("line is not null")
+    background = [r["line"] for r in first_by_hash(lines, BACKGROUND_ROWS, docs.count(), "line")]
     model, needed = train(sorted(background)), needed_words(background)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

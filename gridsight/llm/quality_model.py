@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsight.llm.common import corpus, written
+from gridsight.llm.common import corpus, first_by_hash, written
 from gridsight.llm.quality_rules import MEASURES, with_statistics
 
 SAMPLE_ROWS = 20_000
@@ -119,8 +119,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                        "quality-measures")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     names = measured.columns[1:]
-    sample = (measured.where(~held_out).join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), *names).limit(SAMPLE_ROWS).select(*names, "quality").toPandas())
+    labelled = measured.where(~held_out).join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    sample = pd.DataFrame(first_by_hash(labelled, SAMPLE_ROWS, labelled.count(), *names), columns=labelled.columns)
     model = fit(sample[names].to_numpy(float), sample["quality"].to_numpy(float))
 
     def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

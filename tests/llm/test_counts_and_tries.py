@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from gridsight.llm import conversation_trie, source_audit, token_counts
+from gridsight.llm import common, conversation_trie, source_audit, token_counts
 
 # Bits that the tokenizer treats in different ways when they meet.
 BITS = [" ", "  ", "\n", "\t", "'", "'s", "'re", "ll", "a", "Hello", " world", "1", "23", "!", "<|endoftext|>", "<|end", "é", "漢", "😀",
@@ -119,3 +119,10 @@ def test_trie_equals_a_plain_one_however_it_is_cut(spark):
     for turns_per_range in (10**6, 150, 10):
         assert sorted(map(tuple, conversation_trie.prefix_trie(built, turns_per_range).collect()), key=str) == trie(rows)
     assert conversation_trie.prefix_trie(built.limit(0)).count() == 0
+
+
+def test_samples_by_hash_do_not_depend_on_the_shortcut(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "cast(id % 7 as string) as line").repartition(9)
+    whole = common.first_by_hash(rows, 200, 0, "line")
+    assert len(whole) == 200 and common.first_by_hash(rows, 200, 5000, "line") == whole == common.first_by_hash(rows, 200, 10**9, "line")
+    assert common.first_by_hash(rows.limit(0), 200, 0) == []
