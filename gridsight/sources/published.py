@@ -10,9 +10,11 @@ step, for all tables and dates that it changes, and can note a step of a longer
 in the same moment.  So a job that stops halfway leaves readers on the former revision, and
 the next run knows where to go on.
 
-One job may publish to a base folder at a time; a second one fails instead of
-overwriting the first one's revision.  Version folders that no revision needs any more stay, as
-readers may still use them; `superseded` lists them for the storage's own clean-up.
+Several jobs may publish to a base folder at the same time: a revision gets its number in one
+step, and the job that comes second builds its own on top of the first one's.  Of two versions of
+the same date the later one stays, so only one job at a time may merge into stored rows.
+Version folders that no revision needs any more stay, as readers may still use them;
+`superseded` lists them for the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 ENTRIES = "table string, date date, version string, note string"
@@ -50,6 +53,22 @@ def _children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
 
 
+def _moved(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder in one step; False if there is already something at `target`."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    conf = spark._jsc.hadoopConfiguration()
+    files = old.getFileSystem(conf)
+    try:
+        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(
+            old, new, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError:
+        if files.exists(new):
+            return False
+        raise
+    return True
+
+
 @dataclass(frozen=True)
 class PublishedTables:
     """The tables below one base folder."""
@@ -102,10 +121,14 @@ class PublishedTables:
             changes.append(Entry("steps done", None, "", done))
         gone = {(e.table, e.date) for e in changes if e.table != "steps done"}
         gone |= {(w.entries[0].table, d) for w in written if w.entries for d in w.replaces}
-        kept = [e for e in self.entries(spark) if (e.table, e.date) not in gone]
-        rows = [(e.table, e.date, e.version, e.note) for e in [*kept, *changes]]
-        last = max((int(n.split("=")[1]) for n in self._revisions(spark)), default=0)
-        spark.createDataFrame(rows, ENTRIES).coalesce(1).write.parquet(f"{self.base}/manifest/revision={last + 1:010d}")
+        while True:
+            last = max((int(n.split("=")[1]) for n in self._revisions(spark)), default=0)
+            kept = [e for e in self.entries(spark) if (e.table, e.date) not in gone]
+            rows = [(e.table, e.date, e.version, e.note) for e in [*kept, *changes]]
+            draft = f"{self.base}/manifest/draft={uuid.uuid4().hex}"
+            spark.createDataFrame(rows, ENTRIES).coalesce(1).write.parquet(draft)
+            if _moved(spark, draft, f"{self.base}/manifest/revision={last + 1:010d}"):
+                return
 
     def publish(self, df: DataFrame, table: str, dates: list | None = None, note: str | None = None, done: str | None = None) -> None:
         """Write a table's next version and put it in force."""

@@ -1,6 +1,7 @@
 """Published tables: readers see whole revisions only, and repeated work takes no storage."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from compare import close, normalise
@@ -48,6 +49,14 @@ def test_an_unfinished_revision_counts_for_nothing(spark, tmp_path):
     assert seen(tables.read(spark, "a")) == [(D1, 2)]
 
 
+def test_jobs_that_publish_at_the_same_time_keep_each_others_tables(spark, tmp_path):
+    tables, names = PublishedTables(str(tmp_path)), ["a", "b", "c", "d"]
+    written = [tables.write(frame(spark, (D1, k)), name) for k, name in enumerate(names)]
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(lambda w: tables.switch(spark, w), written))
+    assert [seen(tables.read(spark, name)) for name in names] == [[(D1, k)] for k in range(len(names))]
+
+
 def test_repeating_a_delivery_takes_no_storage(spark, tmp_path, sf001):
     tables = TableSet(str(tmp_path))
     rows = read_table(spark, sf001, "readings").limit(500)
