@@ -136,7 +136,8 @@ def meter_daily(current: DataFrame, night_hours=(0, 6), low_kw: float = 0.05,
     DataFrame, e.g. writing them once as a table) is applied to the daily rows
     before that, so they are not computed twice.
     """
-    rows = with_low_run_position(current.withColumn("date", F.to_date("timestamp")), low_kw)
+    dated = current if "date" in current.columns else current.withColumn("date", F.to_date("timestamp"))
+    rows = with_low_run_position(dated, low_kw)
     daily = with_meter_ratios(daily_usage(rows, night_hours=night_hours,
                                           runs_longer_than=longer_than))
     # A run is counted where it gets long; the meter's other transformers have it too.

@@ -16,7 +16,7 @@ from gridsight.functions.expressions import clean_kw
 KEY = ["meter_id", "timestamp"]
 
 
-def current_readings(readings: DataFrame, count_copies: bool = False) -> DataFrame:
+def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str | None = None) -> DataFrame:
     """Keep the current version of every (meter_id, timestamp) reading.
 
     The current version is the one with the latest `received_at`; on a tie the
@@ -26,10 +26,14 @@ def current_readings(readings: DataFrame, count_copies: bool = False) -> DataFra
     counts as NULL.  The result has the columns of the input, so select the
     columns a job needs before calling this and the shuffle carries only those.
     With `count_copies`, a `copies` column counts the delivered rows of the key.
+    `dealt` moves the readings once for this step and the next, instead of once for each:
+    "by meter" puts each meter into one task, "by meter-day" each day of a meter, and
+    "by date" gives each task a range of dates and meters, in order, as a table with a folder
+    per date is written.  The last two add a `date` column.
 
     Implemented as an aggregate of `max(struct(order keys, row))`: Spark merges
     copies map-side before the shuffle, so a key that was re-sent many times
-    never lands whole on one task.
+    never lands whole on one task.  With `dealt`, copies are merged after the shuffle.
     """
     if "received_at" not in readings.columns:
         raise ValueError("current_readings needs received_at")
@@ -45,8 +49,21 @@ def current_readings(readings: DataFrame, count_copies: bool = False) -> DataFra
     aggs = [F.max(packed).alias("_v")]
     if count_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    latest = rows.groupBy(*KEY).agg(*aggs)
-    extra = ["copies"] if count_copies else []
+    dated = dealt in ("by meter-day", "by date")
+    if dated:
+        rows = rows.withColumn("date", F.to_date("timestamp"))
+    if dealt is None:
+        keys = KEY
+    elif dealt == "by meter":
+        rows, keys = rows.repartition("meter_id"), KEY
+    elif dealt == "by meter-day":
+        rows, keys = rows.repartition("meter_id", "date"), ["meter_id", "date", "timestamp"]
+    elif dealt == "by date":
+        rows, keys = rows.repartitionByRange("date", "meter_id"), ["date", "meter_id", "timestamp"]
+    else:
+        raise ValueError("dealt must be 'by meter', 'by meter-day' or 'by date'")
+    latest = rows.groupBy(*keys).agg(*aggs)
+    extra = (["date"] if dated else []) + (["copies"] if count_copies else [])
     picked = {c: F.col("_v")[c] for c in payload}
     picked["received_at"] = F.col("_v._o1")
     if "kW" in readings.columns:

@@ -44,13 +44,14 @@ def stored_readings(spark: SparkSession, start=None, end=None) -> DataFrame | No
     return spark.createDataFrame([], READINGS) if found is None else found.select(*STORED_COLUMNS)
 
 
-def current(spark: SparkSession, data_dir: str, columns, start=None, end=None) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, columns, start=None, end=None, dealt: str | None = None) -> DataFrame:
     """Current readings restricted to `columns` (and optionally a time range).
 
     The range filter is applied to the raw scan, before de-duplication, so it
     reaches the Parquet reader; every version of a reading shares its timestamp,
     so filtering first never changes which version is current.  Published readings
-    (see `stored_readings`) are current already and need no shuffle.
+    (see `stored_readings`) are current already and need no shuffle.  `dealt` is
+    that of `current_readings`.
     """
     cols = list(dict.fromkeys([*columns, "meter_id", "timestamp", "received_at"]))
     stored = stored_readings(spark, start, end)
@@ -60,7 +61,7 @@ def current(spark: SparkSession, data_dir: str, columns, start=None, end=None) -
     raw = readings(spark, data_dir).select(*cols)
     if start is not None:
         raw = day_range(raw, start, end)
-    return current_readings(raw)
+    return current_readings(raw, dealt=dealt)
 
 
 def daily_features(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
@@ -72,7 +73,7 @@ def daily_features(spark: SparkSession, data_dir: str, s: Settings = DEFAULT,
     measures are written once under the checkpoint folder before the peer
     statistics are taken from them and joined back.
     """
-    cur = current(spark, data_dir, DAILY_INPUT, start=day)
+    cur = current(spark, data_dir, DAILY_INPUT, start=day, dealt="by meter-day")
     return meter_daily(cur, night_hours=s.night_hours_feature, low_kw=s.low_load_kw,
                        longer_than=s.low_run_longer_than, prefix_length=s.peer_prefix_length,
                        theft_prefix=s.theft_prefix, keep_extra=keep_extra,
