@@ -104,13 +104,6 @@ def split_valid(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid current readings with a `date` column, plus the quarantine."""
-    valid, bad = split_valid(readings)
-    current = current_readings(valid).withColumn("date", F.to_date("timestamp"))
-    return current, bad
-
-
 def late_arrivals_by_date(readings: DataFrame) -> DataFrame:
     """Per reading date: delivered rows, late rows, worst lateness, re-sent rows, meters."""
     r = readings.select(

@@ -14,7 +14,7 @@ from gridsight.schemas import READINGS
 from gridsight.session import warehouse_dir
 from gridsight.sources.sinks import append_new, materialize
 from gridsight.sources.tables import read_table
-from gridsight.streaming.incremental import TableSet, merge_readings
+from gridsight.streaming.incremental import TableSet, first_readings, merge_readings
 
 INGESTED_COLUMNS = [f.name for f in READINGS.fields] + ["date"]
 
@@ -25,8 +25,11 @@ def ingest_batch(raw: DataFrame, tables: TableSet) -> list:
     Stored readings stay unless the delivery has a later version.  Running it
     again on the same files changes neither table.  Returns the delivery's dates.
     """
-    current, bad = RD.clean_readings(raw)
+    valid, bad = RD.split_valid(raw)
     append_new(bad, tables.quarantine, bad.columns)
+    if not tables.dates(raw.sparkSession, tables.readings):
+        return first_readings(valid, tables)
+    current = RD.current_readings(valid).withColumn("date", F.to_date("timestamp"))
     return merge_readings(materialize(current.select(*INGESTED_COLUMNS), "delivery"), tables)
 
 

@@ -25,7 +25,7 @@ from gridsight.plans.model_jobs import forecast_results
 from gridsight.plans.model_reports import LISTED_MEASURES, inspection_list, risk_map
 from gridsight.sources.sinks import materialize
 from gridsight.sources.tables import read_table
-from gridsight.streaming.incremental import STORED_COLUMNS, TableSet, merged_readings, refresh_daily, refresh_hourly
+from gridsight.streaming.incremental import STORED_COLUMNS, TableSet, first_readings, merged_readings, refresh_daily, refresh_hourly
 
 FORECASTERS, DETECTORS = "forecast_models", "detector_models"
 CHANGES, QUARANTINE = "energy_changes", "quarantine"
@@ -129,8 +129,7 @@ def start_tables(spark: SparkSession, tables: TableSet, earlier: DataFrame, dt_m
     """Fill empty tables with all earlier readings and their features, and fit the first models."""
     if not tables.is_done(spark, "started"):
         valid, _ = split_valid(earlier)
-        tables.publish(current_readings(valid).withColumn("date", F.to_date("timestamp")).select(*STORED_COLUMNS), tables.readings)
-        dates = [e.date for e in tables.entries(spark) if e.table == tables.readings]
+        dates = first_readings(valid, tables)
         refresh_daily(spark, tables, dates, 0, s)
         refresh_hourly(spark, tables, dates, 0, dt_master, s, history_days=None)
         fit_models(spark, tables, s)

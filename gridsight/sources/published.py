@@ -86,6 +86,10 @@ class PublishedTables:
                 return [Entry(*r) for r in spark.read.schema(ENTRIES).parquet(folder).collect()]
         return []
 
+    def dates(self, spark: SparkSession, table: str) -> list[date]:
+        """The dates that a table has, in order."""
+        return sorted(e.date for e in self.entries(spark) if e.table == table and e.date)
+
     def read(self, spark: SparkSession, table: str, dates: list | None = None) -> DataFrame | None:
         """The table as published, or only its `dates`, whose folders alone are listed and read.  None if there is nothing."""
         found = [e for e in self.entries(spark) if e.table == table and (dates is None or e.date in dates)]
@@ -96,11 +100,12 @@ class PublishedTables:
         paths = [f"{folder}/version={e.version}" + (f"/date={e.date}" if e.date else "") for e in entries]
         return spark.read.option("basePath", folder).parquet(*paths).drop("version")
 
-    def write(self, df: DataFrame, table: str, dates: list | None = None, note: str | None = None) -> Written | None:
+    def write(self, df: DataFrame, table: str, dates: list | None = None, note: str | None = None, dealt: bool = False) -> Written | None:
         """Write the next version of a table, or of the dates that `df` has, for a later `switch`.
 
         With `dates`, those are replaced too that `df` has no rows for.  A table without a
-        `date` column is replaced as a whole.  None if there is nothing to write.
+        `date` column is replaced as a whole.  None if there is nothing to write.  `dealt` rows
+        are in tasks of few dates each already and are written as they are.
         """
         spark, version = df.sparkSession, uuid.uuid4().hex
         folder = f"{self.base}/{table}/version={version}"
@@ -108,7 +113,7 @@ class PublishedTables:
             df.write.parquet(folder)
             entries = [Entry(table, None, version, note)]
             return Written(entries, self._open(spark, entries))
-        df.hint("rebalance", "date").write.partitionBy("date").parquet(folder)
+        (df if dealt else df.hint("rebalance", "date")).write.partitionBy("date").parquet(folder)
         there = [date.fromisoformat(n.split("=")[1]) for n in _children(spark, folder) if n.startswith("date=")]
         entries = [Entry(table, d, version, note) for d in there]
         rows = self._open(spark, entries) if entries else df.limit(0)
@@ -130,9 +135,10 @@ class PublishedTables:
             if _moved(spark, draft, f"{self.base}/manifest/revision={last + 1:010d}"):
                 return
 
-    def publish(self, df: DataFrame, table: str, dates: list | None = None, note: str | None = None, done: str | None = None) -> None:
+    def publish(self, df: DataFrame, table: str, dates: list | None = None, note: str | None = None, done: str | None = None,
+                dealt: bool = False) -> None:
         """Write a table's next version and put it in force."""
-        self.switch(df.sparkSession, self.write(df, table, dates, note), done=done)
+        self.switch(df.sparkSession, self.write(df, table, dates, note, dealt), done=done)
 
     def is_done(self, spark: SparkSession, step: str) -> bool:
         return any(e.table == "steps done" and e.note == step for e in self.entries(spark))

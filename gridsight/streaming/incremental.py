@@ -75,6 +75,13 @@ def merged_readings(new: DataFrame, tables: TableSet) -> tuple[DataFrame, list]:
     return current_readings(both).withColumn("date", F.to_date("timestamp")).select(*STORED_COLUMNS), touched
 
 
+def first_readings(valid: DataFrame, tables: TableSet) -> list:
+    """Publish the current ones of `valid` rows where no readings are stored yet; returns their dates."""
+    new = current_readings(valid.select(*[f.name for f in READINGS.fields]), dealt="by date")
+    tables.publish(new.select(*STORED_COLUMNS), tables.readings, dealt=True)
+    return tables.dates(valid.sparkSession, tables.readings)
+
+
 def changed_dates(new: DataFrame, tables: TableSet) -> list:
     """The dates of `new` on which it has a reading that is not stored exactly so."""
     stored = tables.read(new.sparkSession, tables.readings, _dates(new))

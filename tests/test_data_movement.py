@@ -1,13 +1,14 @@
 """Readings are moved and computed once where one job uses them several times."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridsight.operators.readings import current_readings
-from gridsight.plans import common
+from gridsight.plans import common, feed_jobs
 from gridsight.schemas import READINGS
+from gridsight.streaming.incremental import TableSet
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,12 @@ def test_current_readings_are_the_same_however_they_are_dealt(rows, dealt):
     plain = current_readings(rows)
     other = current_readings(rows, dealt=dealt).select(*plain.columns)
     assert plain.count() == 144 and plain.exceptAll(other).isEmpty() and other.exceptAll(plain).isEmpty()
+
+
+def test_first_readings_are_written_from_one_move(spark, rows, tmp_path, monkeypatch):
+    tables, written = TableSet(str(tmp_path)), []
+    publish = TableSet.publish
+    monkeypatch.setattr(TableSet, "publish", lambda self, df, *a, **k: written.append(df) or publish(self, df, *a, **k))
+    assert feed_jobs.ingest_batch(rows, tables) == [date(2026, 3, 1), date(2026, 3, 2)]
+    assert [moves(df) for df in written] == [1]
+    assert tables.read(spark, tables.readings).count() == 144
