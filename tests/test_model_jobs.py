@@ -47,3 +47,17 @@ def test_planted_fault_recall_accounts_for_every_planted_unit(spark, tiny):
     # Cohorts cover registered meters; only those with readings can be planted.
     assert report[("gap", "missing_share")].planted <= sum(1 for c in cohorts if c.gap)
     assert report[("theft", "hybrid")].planted <= sum(1 for c in cohorts if c.theft)
+
+
+@pytest.mark.parametrize("job", [model_jobs.model_quality_gates, model_jobs.nightly_scoring_from_saved_models])
+def test_a_job_computes_each_feature_table_once(spark, tiny, tmp_path, monkeypatch, job):
+    made = []
+    for name in ("daily_features", "hourly_features"):
+        build = getattr(model_jobs, name)
+        monkeypatch.setattr(model_jobs, name, lambda *a, _n=name, _f=build, **k: made.append(_n) or _f(*a, **k))
+    spark.conf.set("gridsight.warehouse.dir", str(tmp_path))
+    try:
+        job(spark, tiny)
+    finally:
+        spark.conf.unset("gridsight.warehouse.dir")
+    assert sorted(made) == ["daily_features", "hourly_features"]
