@@ -69,12 +69,14 @@ def planted_fault_recall(spark: SparkSession, data_dir: str, s: Settings = DEFAU
     # Theft: detector, rule and both, on the scoring day.
     daily = meter_daily(planted.select(*DAILY_INPUT), night_hours=s.night_hours_feature,
                         low_kw=s.low_load_kw, longer_than=s.low_run_longer_than,
-                        prefix_length=s.peer_prefix_length, theft_prefix=s.theft_prefix)
+                        prefix_length=s.peer_prefix_length, theft_prefix=s.theft_prefix,
+                        stage=lambda d: materialize(d, "planted_daily_measures"))
+    daily = materialize(daily, "planted_daily")
     feats = A.impute_features(daily)
     trees = load_models(spark, save_models(
         A.fit_detectors(feats, s.detector_trees, s.detector_subsample, s.seed),
         model_path(spark, "planted_detector", base)))
-    scores = A.score_meters(feats.filter(F.col("date") == day), trees)
+    scores = materialize(A.score_meters(feats.filter(F.col("date") == day), trees), "planted_scores")
     q = s.top_share_quantile
     cut = R.score_cutoffs(scores, (q,)).select("date", F.col(f"p{int(round(q * 100))}")
                                                 .alias("_cut"))
@@ -104,6 +106,7 @@ def planted_fault_recall(spark: SparkSession, data_dir: str, s: Settings = DEFAU
                        holidays=s.holidays, lags=s.lags, days=s.same_hour_days)
     fc_rows = (FC.with_split(FC.complete_rows(hourly), s.test_start, s.test_end)
                .withColumn("capacity_mw", F.col("capacity") / F.lit(1000.0)))
+    fc_rows = materialize(fc_rows, "planted_hourly")
     models = load_models(spark, save_models(
         FC.fit_forecasters(fc_rows.filter(F.col("split") == "train"), s.forecast_trees,
                            s.forecast_depth, s.forecast_rate, s.forecast_min_leaf,
