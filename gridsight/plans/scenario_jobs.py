@@ -33,7 +33,7 @@ def _planted(spark: SparkSession, data_dir: str, s: Settings):
     cohorts = assign_scenario_cohorts(spark, data_dir, s)
     overload = SC.choose_transformers(read_table(spark, data_dir, "dt_master"),
                                       s.overload_share, s.seed)
-    rows = SC.inject_faults(current(spark, data_dir, READING_COLUMNS), cohorts, overload,
+    rows = SC.inject_faults(current(spark, data_dir, READING_COLUMNS, dealt="by meter"), cohorts, overload,
                             holidays=s.holidays, seed=s.seed)
     return rows, cohorts, overload
 
