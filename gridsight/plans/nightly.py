@@ -18,14 +18,14 @@ from gridsight.config import DEFAULT, Settings
 from gridsight.operators import anomaly as A
 from gridsight.operators import forecast as FC
 from gridsight.operators import risk as R
-from gridsight.operators.readings import KEY, current_readings, split_valid
+from gridsight.operators.readings import KEY, split_valid
 from gridsight.plans.common import readings
 from gridsight.plans.feed_jobs import feed_tables
 from gridsight.plans.model_jobs import forecast_results
 from gridsight.plans.model_reports import LISTED_MEASURES, inspection_list, risk_map
 from gridsight.sources.sinks import materialize
 from gridsight.sources.tables import read_table
-from gridsight.streaming.incremental import STORED_COLUMNS, TableSet, first_readings, merged_readings, refresh_daily, refresh_hourly
+from gridsight.streaming.incremental import TableSet, first_readings, merged_readings, refresh_daily, refresh_hourly
 
 FORECASTERS, DETECTORS = "forecast_models", "detector_models"
 CHANGES, QUARANTINE = "energy_changes", "quarantine"
@@ -53,10 +53,9 @@ def store_delivery(spark: SparkSession, tables: TableSet, delivery: DataFrame, n
     """Merge the delivery into the stored readings and keep its report and its invalid rows under the night."""
     valid, bad = split_valid(delivery)
     valid = materialize(valid, "delivery")
-    new = current_readings(valid).withColumn("date", F.to_date("timestamp")).select(*STORED_COLUMNS)
-    merged, touched = merged_readings(new, tables)
+    merged, touched = merged_readings(valid.withColumn("date", F.to_date("timestamp")), tables)
     before = tables.read(spark, tables.readings, touched)
-    after = tables.write(merged, tables.readings)
+    after = tables.write(merged, tables.readings, dealt=True)
     changes = energy_changes(valid, before, after.rows).withColumnRenamed("date", "reading_date").withColumn("date", F.lit(night))
     tables.switch(spark, after, tables.write(changes, CHANGES), tables.write(bad.withColumn("date", F.lit(night)), QUARANTINE), done=done)
 

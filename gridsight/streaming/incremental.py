@@ -4,7 +4,7 @@ A streaming query over the landing folder hands each batch of new files to
 `foreachBatch`.  For every batch:
 
 1. rows are validated; invalid rows go to a quarantine folder of the batch;
-2. the batch's current readings are merged by (meter_id, timestamp) into the
+2. the batch's valid readings are merged by (meter_id, timestamp) into the
    date-partitioned readings table: a version replaces the stored one only when
    it was received later (ties: larger kW, NULL lowest).  Only the dates the
    batch touches are read and rewritten;
@@ -62,17 +62,20 @@ def _dates(df: DataFrame, col: str = "date") -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def merged_readings(new: DataFrame, tables: TableSet) -> tuple[DataFrame, list]:
-    """Stored and `new` current readings (`STORED_COLUMNS`) of the dates that `new` touches, and these dates.
+def merged_readings(new: DataFrame, tables: TableSet, touched: list | None = None) -> tuple[DataFrame, list]:
+    """Stored and `new` readings of the dates that `new` touches, in their current version, and these dates.
 
-    Stored readings of those dates stay unless `new` has a later version.
+    `new` holds valid rows with their `date`; a reading may come in several versions.  Stored
+    readings of those dates stay unless `new` has a later version.  Stored and new rows are moved
+    once, into tasks of few dates each, so write them with `dealt`.
     """
-    touched = _dates(new)
+    touched = _dates(new) if touched is None else touched
+    columns = [f.name for f in READINGS.fields]
     stored = tables.read(new.sparkSession, tables.readings, touched)
-    if stored is None:
-        return new, touched
-    both = stored.select(*STORED_COLUMNS).unionByName(new).drop("date")
-    return current_readings(both).withColumn("date", F.to_date("timestamp")).select(*STORED_COLUMNS), touched
+    both = new.select(*columns)
+    if stored is not None:
+        both = stored.select(*columns).unionByName(both)
+    return current_readings(both, dealt="by date").select(*STORED_COLUMNS), touched
 
 
 def first_readings(valid: DataFrame, tables: TableSet) -> list:
@@ -82,22 +85,43 @@ def first_readings(valid: DataFrame, tables: TableSet) -> list:
     return tables.dates(valid.sparkSession, tables.readings)
 
 
-def changed_dates(new: DataFrame, tables: TableSet) -> list:
-    """The dates of `new` on which it has a reading that is not stored exactly so."""
-    stored = tables.read(new.sparkSession, tables.readings, _dates(new))
-    return _dates(new if stored is None else new.exceptAll(stored.select(*STORED_COLUMNS)))
+def _last_received(rows: DataFrame) -> dict:
+    """When the latest reading of each date was received; as many entries as the calendar has."""
+    last = rows.groupBy("date").agg(F.max("received_at")).collect()
+    return {day: received for day, received in last if day is not None}
+
+
+def changed_dates(new: DataFrame, tables: TableSet) -> tuple[list, list]:
+    """(dates on which `new` has a current reading that is not stored exactly so, all dates of `new`).
+
+    A reading received later than every stored one of its date cannot be stored yet, so rows are
+    compared only on the other dates: those of a repeated or overtaken delivery.
+    """
+    last = _last_received(new)
+    stored = tables.read(new.sparkSession, tables.readings, sorted(last))
+    if stored is None:
+        return sorted(last), sorted(last)
+    known = _last_received(stored)
+    open_dates = [d for d, t in last.items() if d in known and (t is None or known[d] is not None and t <= known[d])]
+    changed = set(last) - set(open_dates)
+    if open_dates:
+        rows = current_readings(new.filter(F.col("date").isin(*open_dates)).select(*[f.name for f in READINGS.fields]))
+        rows = rows.withColumn("date", F.to_date("timestamp")).select(*STORED_COLUMNS)
+        there = stored.filter(F.col("date").isin(*open_dates)).select(*STORED_COLUMNS)
+        changed |= set(_dates(rows.exceptAll(there)))
+    return sorted(changed), sorted(last)
 
 
 def merge_readings(new: DataFrame, tables: TableSet) -> list:
-    """Merge current readings into the stored ones and publish them; returns the dates of `new`.
+    """Merge valid readings with their `date` into the stored ones and publish them; returns the dates of `new`.
 
     A delivery that is already stored publishes nothing, so repeating it takes no storage.
     """
-    dates = changed_dates(new, tables)
-    if dates:
-        rows, _ = merged_readings(new.filter(F.col("date").isin(*dates)), tables)
-        tables.publish(rows, tables.readings)
-    return _dates(new)
+    changed, dates = changed_dates(new, tables)
+    if changed:
+        rows, _ = merged_readings(new.filter(F.col("date").isin(*changed)), tables, changed)
+        tables.publish(rows, tables.readings, dealt=True)
+    return dates
 
 
 def upsert_readings(batch: DataFrame, batch_id: int, tables: TableSet) -> list:
@@ -105,11 +129,7 @@ def upsert_readings(batch: DataFrame, batch_id: int, tables: TableSet) -> list:
     valid, bad = split_valid(batch.select(*[f.name for f in READINGS.fields]))
     (bad.withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("overwrite").parquet(f"{tables.quarantine}/batch={int(batch_id)}"))
-    new = current_readings(valid).withColumn("date", F.to_date("timestamp"))
-    new = new.select(*STORED_COLUMNS).persist()
-    touched = merge_readings(new, tables)
-    new.unpersist()
-    return touched
+    return merge_readings(valid.withColumn("date", F.to_date("timestamp")), tables)
 
 
 def refresh_daily(spark: SparkSession, tables: TableSet, dates: list, batch_id: int,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridsight.operators.readings import current_readings
 from gridsight.plans import common, feed_jobs
 from gridsight.schemas import READINGS
-from gridsight.streaming.incremental import TableSet
+from gridsight.streaming.incremental import TableSet, upsert_readings
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +51,16 @@ def test_first_readings_are_written_from_one_move(spark, rows, tmp_path, monkeyp
     assert feed_jobs.ingest_batch(rows, tables) == [date(2026, 3, 1), date(2026, 3, 2)]
     assert [moves(df) for df in written] == [1]
     assert tables.read(spark, tables.readings).count() == 144
+
+
+def test_a_later_delivery_is_merged_in_one_move(spark, rows, tmp_path, monkeypatch):
+    tables, written = TableSet(str(tmp_path)), []
+    feed_jobs.ingest_batch(rows, tables)
+    publish = TableSet.publish
+    monkeypatch.setattr(TableSet, "publish", lambda self, df, *a, **k: written.append(df) or publish(self, df, *a, **k))
+    later = rows.filter("meter_id = 'M2'").withColumns({"kW": F.lit(9.0), "received_at": F.expr("received_at + INTERVAL 9 DAYS")})
+    assert upsert_readings(later.unionByName(rows), 0, tables) == [date(2026, 3, 1), date(2026, 3, 2)]
+    assert [moves(df) for df in written] == [1]
+    stored = tables.read(spark, tables.readings)
+    assert stored.count() == 144 and stored.filter("kW = 9 and meter_id = 'M2'").count() == 48
+    assert upsert_readings(later, 1, tables) == [date(2026, 3, 1), date(2026, 3, 2)] and len(written) == 1
