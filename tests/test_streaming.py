@@ -175,3 +175,13 @@ def test_bounded_lag_history_gives_the_same_features_as_the_full_history(spark):
     got = hourly_features_from_load(part.drop("date"), dts).filter(on_or_after)
     want = hourly_features_from_load(load.drop("date"), dts).filter(on_or_after)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_open_windows_keep_one_state_entry_per_meter(spark):
+    base = scratch()
+    rows = [reading(m, T0 + timedelta(minutes=15 * i), 1.0, T0 + timedelta(days=1)) for m in ("M1", "M2") for i in range(96)]
+    drop(spark, f"{base}/in", "a", rows, 1_700_000_001)
+    stream = reading_stream(spark, f"{base}/in", fmt="parquet")
+    query = W.run_to_table(W.stream_daily_usage(stream, "8 days"), f"{base}/out", f"{base}/ck")
+    entries = [op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert max(entries) == 2
