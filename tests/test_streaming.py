@@ -185,3 +185,20 @@ def test_open_windows_keep_one_state_entry_per_meter(spark):
     query = W.run_to_table(W.stream_daily_usage(stream, "8 days"), f"{base}/out", f"{base}/ck")
     entries = [op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]]
     assert max(entries) == 2
+
+
+def test_a_meter_that_changes_its_transformer_counts_once_an_hour(spark):
+    base = scratch()
+    rows = [reading("M1", T0 + timedelta(minutes=15 * i), 1.0, T0 + timedelta(days=1)) for i in range(4)]
+    rows.append(reading("M1", T0, 3.0, T0 + timedelta(days=2), dt_id="D2"))
+    drop(spark, f"{base}/in", "a", rows, 1_700_000_001)
+    for k in (20, 21):
+        drop(spark, f"{base}/in", f"end{k}", [reading(None, T0 + timedelta(days=k), None, T0 + timedelta(days=k))], 1_700_000_000 + k)
+    entries = []
+    for _ in range(2):
+        stream = reading_stream(spark, f"{base}/in", fmt="parquet", max_files_per_trigger=1)
+        query = W.run_to_table(W.stream_hourly_load(stream, "8 days"), f"{base}/out", f"{base}/ck")
+        entries += [op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]]
+    got = {r.dt_id: (r.mw, r.rows) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert got == {"D1": (pytest.approx(0.003), 3), "D2": (pytest.approx(0.003), 1)}
+    assert entries[:2].count(1) == 1 and max(entries) <= 2
