@@ -64,3 +64,15 @@ def test_a_later_delivery_is_merged_in_one_move(spark, rows, tmp_path, monkeypat
     stored = tables.read(spark, tables.readings)
     assert stored.count() == 144 and stored.filter("kW = 9 and meter_id = 'M2'").count() == 48
     assert upsert_readings(later, 1, tables) == [date(2026, 3, 1), date(2026, 3, 2)] and len(written) == 1
+
+
+def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
+    spark.range(100).withColumn("night", F.col("id")).write.partitionBy("night").parquet(str(tmp_path / "nights"))
+    group = f"listing {tmp_path}"
+    spark.sparkContext.setJobGroup(group, "")
+    assert spark.read.parquet(str(tmp_path / "nights")).count() == 100
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    listing = min(tracker.getJobIdsForGroup(group))
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(listing).stageIds]
+    assert len(tasks) == 1 and 1 < tasks[0] <= 32
