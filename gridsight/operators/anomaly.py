@@ -177,12 +177,14 @@ def _fit_group(subsample: int, seed: int):
         dt_id = pdf["dt_id"].iloc[0]
         n_train = int(pdf["_n"].iloc[0])
         rng = np.random.default_rng(_seed(seed, dt_id))
-        samples, depths = [], []
-        for tree, part in pdf.sort_values(["_tree", "_h", "meter_id", "date"]).groupby(
-                "_tree", sort=True):
-            x = part.head(subsample)[FEATURES].to_numpy(dtype=float)
-            samples.append(x)
-            depths.append(int(math.ceil(math.log2(max(len(x), 2)))))
+        pdf = pdf.sort_values(["meter_id", "date"])
+        x = pdf[FEATURES].to_numpy(dtype=float)
+        row = np.repeat(np.arange(len(pdf)), [len(t) for t in pdf["_trees"]])
+        tree, order = np.concatenate(list(pdf["_trees"])), np.concatenate(list(pdf["_order"]))
+        by_tree = np.lexsort((row, order, tree))
+        starts = np.flatnonzero(np.diff(tree[by_tree])) + 1
+        samples = [x[part[:subsample]] for part in np.split(row[by_tree], starts)]
+        depths = [int(math.ceil(math.log2(max(len(part), 2)))) for part in samples]
         m_used = max((len(x) for x in samples), default=0)
         trees = grow_forest(samples, rng, depths)
         feats, thrs, lefts, rights, sizes = ([t[i] for t in trees] for i in range(5))
@@ -199,21 +201,24 @@ def fit_detectors(features: DataFrame, trees: int = 300, subsample: int = 256,
     Each row joins tree t's candidate sample when a seeded hash of
     (seed, t, meter_id, date) falls below rate = oversample x m / n for its
     transformer (n rows, m = min(subsample, n)); the worker keeps the first m
-    candidates of each tree in hash order.  A Python worker thus receives about
-    trees x m x oversample rows per transformer, whatever its size.
+    candidates of each tree in hash order.  A row is sent once, with the numbers of
+    its trees, not once for each of them; rows that no tree draws are not sent.  A
+    Python worker thus receives at most about trees x m x oversample rows per
+    transformer, whatever its size.
     """
     counts = features.groupBy("dt_id").agg(F.count(F.lit(1)).alias("_n"))
     rate = F.least(F.lit(1.0), F.lit(oversample) * F.least(F.col("_n"), F.lit(subsample))
                    / F.col("_n") + F.lit(10.0) / F.col("_n"))
-    unit = lambda t: (F.pmod(F.xxhash64(F.lit(seed), t, F.col("meter_id"), F.col("date")),
-                             F.lit(1 << 40)).cast("double") / F.lit(float(1 << 40)))
-    sampled = (features.join(counts, "dt_id")
+    hashed = lambda t: F.xxhash64(F.lit(seed), t, F.col("meter_id"), F.col("date"))
+    drawn = lambda t: (F.pmod(hashed(t), F.lit(1 << 40)).cast("double") / F.lit(float(1 << 40))
+                       < F.col("_rate"))
+    numbers = F.sequence(F.lit(0), F.lit(trees - 1))
+    sampled = (features.join(F.broadcast(counts), "dt_id")
                .withColumn("_rate", rate)
-               .withColumn("_tree", F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
-                                                       lambda t: unit(t) < F.col("_rate"))))
-               .withColumn("_h", F.xxhash64(F.lit(seed), F.col("_tree"), "meter_id", "date")))
-    cols = ["dt_id", "meter_id", "date", "_n", "_tree", "_h", *FEATURES]
-    return spread_groups(sampled.select(*cols), "dt_id").applyInPandas(
+               .filter(F.exists(numbers, drawn))
+               .select("dt_id", "meter_id", "date", "_n", "_rate", *FEATURES))
+    own = F.filter(numbers, drawn)
+    return spread_groups(sampled, "dt_id", add={"_trees": own, "_order": F.transform(own, hashed)}).applyInPandas(
         _fit_group(subsample, seed), MODEL_SCHEMA)
 
 
@@ -245,11 +250,13 @@ def score_meters(features: DataFrame, models: DataFrame,
 
     A transformer's rows are split into ceil(n / rows_per_group) salted groups
     and its forest is copied to each, so a transformer with a large share of the
-    meters is scored by many tasks.  A transformer without a model scores NULL.
+    meters is scored by many tasks.  The numbers of groups (a row per transformer) are
+    broadcast, so rows and forests move once.  A transformer without a model scores NULL.
     """
     counts = features.groupBy("dt_id").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_group)).cast("int"))
         .alias("_salts"))
+    counts = F.broadcast(counts)
     rows = (features.join(counts, "dt_id")
             .withColumn("_salt", F.pmod(F.xxhash64("meter_id", "date"), F.col("_salts"))
                         .cast("int"))

@@ -3,7 +3,7 @@
 Adaptive execution sizes shuffle partitions by bytes and merges small ones.
 Model groups are small in bytes but heavy in CPU, so merged partitions would
 fit many transformers one after another in a single task.  Rows are therefore
-shuffled into a fixed number of partitions by a bucket of the group key (an
+shuffled into a fixed number of partitions by the group key and a bucket of it (an
 explicit count is never merged), and grouped by (bucket, key): every group is
 still one key, the grouped function's requirement is met by that shuffle, and
 because the bucket is its own column the shuffle is kept even when the input
@@ -30,14 +30,16 @@ def model_partitions(df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_groups(df: DataFrame, *keys: str) -> GroupedData:
+def spread_groups(df: DataFrame, *keys: str, add: dict[str, Column] | None = None) -> GroupedData:
     """`df` grouped by `keys`, with the groups spread over `model_partitions` tasks.
 
-    The grouped frames carry one extra column, `_group_bucket`.
+    The grouped frames carry one extra column, `_group_bucket`, and those of `add`, which
+    are computed after the shuffle, so that it does not carry them.  The rows are dealt by all
+    grouping columns: Spark would move both sides of a cogroup again if one were missing.
     """
     n = model_partitions(df)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
-    return df.withColumn(BUCKET, bucket).repartition(n, BUCKET).groupBy(BUCKET, *keys)
+    return df.withColumn(BUCKET, bucket).repartition(n, BUCKET, *keys).withColumns(add or {}).groupBy(BUCKET, *keys)
 
 
 def in_ranges(df: DataFrame, *order: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from gridsight.operators import anomaly
 from gridsight.operators.readings import current_readings
 from gridsight.plans import common, feed_jobs
 from gridsight.schemas import READINGS
@@ -76,3 +77,17 @@ def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
     listing = min(tracker.getJobIdsForGroup(group))
     tasks = [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(listing).stageIds]
     assert len(tasks) == 1 and 1 < tasks[0] <= 32
+
+
+def test_detectors_get_each_training_row_once_and_score_in_one_move(spark, monkeypatch):
+    feats = spark.range(400).select(F.format_string("M%03d", "id").alias("meter_id"), F.lit("D1").alias("dt_id"),
+                                    F.lit(date(2026, 3, 1)).alias("date"),
+                                    *[(F.col("id") * (k + 1) % 17).cast("double").alias(c) for k, c in enumerate(anomaly.FEATURES)])
+    sent, spread = [], anomaly.spread_groups
+    monkeypatch.setattr(anomaly, "spread_groups", lambda df, *keys, **k: sent.append(df) or spread(df, *keys, **k))
+    fitted = anomaly.fit_detectors(feats, trees=20, subsample=64).collect()
+    assert len(fitted) == 1 and 0 < sent[0].count() <= 400
+    models = spark.createDataFrame(fitted, anomaly.MODEL_SCHEMA)
+    scored = anomaly.score_meters(feats, models)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_group_bucket") == 2 and scored.count() == 400
