@@ -16,6 +16,16 @@ from gridsight.functions.expressions import clean_kw
 KEY = ["meter_id", "timestamp"]
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows` dealt by `keys` to as many tasks as `spark.sql.shuffle.partitions` says.
+
+    Readings compress well: partitions that adaptive execution merges up to its
+    advisory size hold millions of them, which take gigabytes once they are sorted or
+    counted.  It leaves partitions alone whose number is given.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str | None = None) -> DataFrame:
     """Keep the current version of every (meter_id, timestamp) reading.
 
@@ -55,9 +65,9 @@ def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str
     if dealt is None:
         keys = KEY
     elif dealt == "by meter":
-        rows, keys = rows.repartition("meter_id"), KEY
+        rows, keys = deal(rows, "meter_id"), KEY
     elif dealt == "by meter-day":
-        rows, keys = rows.repartition("meter_id", "date"), ["meter_id", "date", "timestamp"]
+        rows, keys = deal(rows, "meter_id", "date"), ["meter_id", "date", "timestamp"]
     elif dealt == "by date":
         rows, keys = rows.repartitionByRange("date", "meter_id"), ["date", "meter_id", "timestamp"]
     else:
@@ -105,18 +115,20 @@ def split_valid(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def late_arrivals_by_date(readings: DataFrame) -> DataFrame:
-    """Per reading date: delivered rows, late rows, worst lateness, re-sent rows, meters."""
-    r = readings.select(
+    """Per reading date: delivered rows, late rows, worst lateness, re-sent rows, meters.
+
+    The rows are dealt by meter-day before their times are counted, one meter-day after
+    another: nearly every reading has its own time, so a table of all times that a task
+    reads would hold its whole input in memory.
+    """
+    r = deal(readings.select(
         "meter_id", "timestamp",
         F.to_date("timestamp").alias("date"),
-        F.datediff(F.to_date("received_at"), F.to_date("timestamp")).alias("lateness_days"))
-    per_key = (r.groupBy("date", "meter_id", "timestamp")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.count_if(F.col("lateness_days") > 1).alias("late"),
-                      F.max("lateness_days").alias("worst")))
-    per_meter = (per_key.groupBy("date", "meter_id")
-                 .agg(F.sum("n").alias("n"), F.sum("late").alias("late"),
-                      F.max("worst").alias("worst"), F.count(F.lit(1)).alias("keys")))
+        F.datediff(F.to_date("received_at"), F.to_date("timestamp")).alias("lateness_days")), "date", "meter_id")
+    per_meter = (r.groupBy("date", "meter_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("lateness_days") > 1).alias("late"),
+                      F.max("lateness_days").alias("worst"),
+                      F.size(F.collect_set(F.struct("timestamp"))).alias("keys")))
     return (per_meter.groupBy("date")
             .agg(F.sum("n").alias("rows"),
                  F.sum("late").alias("late_rows"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridsight.operators import anomaly
-from gridsight.operators.readings import current_readings
+from gridsight.operators.readings import current_readings, late_arrivals_by_date
 from gridsight.plans import common, feed_jobs
 from gridsight.schemas import READINGS
 from gridsight.streaming.incremental import TableSet, upsert_readings
@@ -91,3 +91,10 @@ def test_detectors_get_each_training_row_once_and_score_in_one_move(spark, monke
     scored = anomaly.score_meters(feats, models)
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(_group_bucket") == 2 and scored.count() == 400
+
+
+def test_late_arrivals_do_not_count_keys_in_the_scan(rows):
+    late = late_arrivals_by_date(rows)
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan.split("HashAggregate")[-1]
+    assert sorted(tuple(r)[1:] for r in late.collect()) == [(72, 0, 1, 0, 3), (73, 1, 3, 1, 3)]
