@@ -87,9 +87,10 @@ def hourly_features(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -
     """The hourly transformer feature table over the whole history.
 
     Row lags need every earlier hour of a transformer, so no date filter is
-    applied before the windows.
+    applied before the windows.  The readings are dealt by meter-day before their
+    current versions are picked, as the scan would otherwise sort all it reads.
     """
-    cur = current(spark, data_dir, HOURLY_INPUT)
+    cur = current(spark, data_dir, HOURLY_INPUT, dealt="by meter-day")
     dt_master = read_table(spark, data_dir, "dt_master")
     return dt_hourly(cur, dt_master, holidays=s.holidays, lags=s.lags, days=s.same_hour_days)
 
@@ -104,7 +105,8 @@ def hourly_features_on(spark: SparkSession, data_dir: str, day, s: Settings = DE
     if lags:
         hourly = hourly_features(spark, data_dir, s)
     else:
-        cur = current(spark, data_dir, HOURLY_INPUT, start=day - timedelta(days=s.same_hour_days), end=day + timedelta(days=1))
+        cur = current(spark, data_dir, HOURLY_INPUT, start=day - timedelta(days=s.same_hour_days), end=day + timedelta(days=1),
+                      dealt="by meter-day")
         dt_master = read_table(spark, data_dir, "dt_master")
         hourly = dt_hourly(cur, dt_master, holidays=s.holidays, lags=(), days=s.same_hour_days)
     lo = F.lit(day).cast("timestamp_ntz")

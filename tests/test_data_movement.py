@@ -98,3 +98,12 @@ def test_late_arrivals_do_not_count_keys_in_the_scan(rows):
     plan = late._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan.split("HashAggregate")[-1]
     assert sorted(tuple(r)[1:] for r in late.collect()) == [(72, 0, 1, 0, 3), (73, 1, 3, 1, 3)]
+
+
+def test_hourly_features_do_not_sort_the_readings_in_the_scan(spark, rows, tmp_path):
+    rows.write.parquet(str(tmp_path / "readings.parquet"))
+    spark.createDataFrame([("D1", 90.0)], "dt_id string, capacity_kW double").write.parquet(str(tmp_path / "dt_master.parquet"))
+    hourly = common.hourly_features(spark, str(tmp_path))
+    plan = hourly._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan.split("SortAggregate")[-1]
+    assert hourly.count() == 48
