@@ -8,7 +8,7 @@ received last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridsight.functions.expressions import clean_kw
@@ -16,6 +16,10 @@ from gridsight.functions.expressions import clean_kw
 KEY = ["meter_id", "timestamp"]
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """`rows` dealt by `keys` to as many tasks as `spark.sql.shuffle.partitions` says.
 
@@ -23,10 +27,11 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     advisory size hold millions of them, which take gigabytes once they are sorted or
     counted.  It leaves partitions alone whose number is given.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
-def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str | None = None) -> DataFrame:
+def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str | None = None, tasks: int | None = None,
+                     also: dict[str, Column] | None = None) -> DataFrame:
     """Keep the current version of every (meter_id, timestamp) reading.
 
     The current version is the one with the latest `received_at`; on a tie the
@@ -39,7 +44,9 @@ def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str
     `dealt` moves the readings once for this step and the next, instead of once for each:
     "by meter" puts each meter into one task, "by meter-day" each day of a meter, and
     "by date" gives each task a range of dates and meters, in order, as a table with a folder
-    per date is written.  The last two add a `date` column.
+    per date is written.  The last two add a `date` column.  The ranges of dates go to `tasks`
+    tasks, or to as few as adaptive execution finds enough, which suits small deliveries.
+    `also` names further aggregates over all versions of a reading to return.
 
     Implemented as an aggregate of `max(struct(order keys, row))`: Spark merges
     copies map-side before the shuffle, so a key that was re-sent many times
@@ -59,6 +66,7 @@ def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str
     aggs = [F.max(packed).alias("_v")]
     if count_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
+    aggs += [value.alias(name) for name, value in (also or {}).items()]
     dated = dealt in ("by meter-day", "by date")
     if dated:
         rows = rows.withColumn("date", F.to_date("timestamp"))
@@ -69,11 +77,11 @@ def current_readings(readings: DataFrame, count_copies: bool = False, dealt: str
     elif dealt == "by meter-day":
         rows, keys = deal(rows, "meter_id", "date"), ["meter_id", "date", "timestamp"]
     elif dealt == "by date":
-        rows, keys = rows.repartitionByRange("date", "meter_id"), ["date", "meter_id", "timestamp"]
+        rows, keys = rows.repartitionByRange(*([tasks] if tasks else []), "date", "meter_id"), ["date", "meter_id", "timestamp"]
     else:
         raise ValueError("dealt must be 'by meter', 'by meter-day' or 'by date'")
     latest = rows.groupBy(*keys).agg(*aggs)
-    extra = (["date"] if dated else []) + (["copies"] if count_copies else [])
+    extra = (["date"] if dated else []) + (["copies"] if count_copies else []) + list(also or {})
     picked = {c: F.col("_v")[c] for c in payload}
     picked["received_at"] = F.col("_v._o1")
     if "kW" in readings.columns:

@@ -18,33 +18,28 @@ from gridsight.config import DEFAULT, Settings
 from gridsight.operators import anomaly as A
 from gridsight.operators import forecast as FC
 from gridsight.operators import risk as R
-from gridsight.operators.readings import KEY, split_valid
+from gridsight.operators.readings import split_valid
 from gridsight.plans.common import readings
 from gridsight.plans.feed_jobs import feed_tables
 from gridsight.plans.model_jobs import forecast_results
 from gridsight.plans.model_reports import LISTED_MEASURES, inspection_list, risk_map
 from gridsight.sources.sinks import materialize
 from gridsight.sources.tables import read_table
-from gridsight.streaming.incremental import TableSet, first_readings, merged_readings, refresh_daily, refresh_hourly
+from gridsight.streaming.incremental import TableSet, first_readings, merged_with_before, refresh_daily, refresh_hourly
 
 FORECASTERS, DETECTORS = "forecast_models", "detector_models"
 CHANGES, QUARANTINE = "energy_changes", "quarantine"
 
 
-def energy_changes(delivery: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:
+def energy_changes(delivery: DataFrame, merged: DataFrame) -> DataFrame:
     """What a delivery changed, by date of reading: rows, new and corrected readings, energy before and after.
 
-    `before` and `after` are the stored readings of those dates, each reading once.
+    `merged` holds the readings of those dates, each once, with what was stored before (see `merged_with_before`).
     """
-    side = lambda rows, name: rows.select(*KEY, "date", F.struct("kW").alias(name))
-    both = side(after, "after").withColumn("before", F.lit(None).cast("struct<kW: double>"))
-    if before is not None:
-        both = both.unionByName(side(before, "before"), allowMissingColumns=True)
-    keys = both.groupBy("date", *KEY).agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    corrected = F.col("before").isNotNull() & ~F.col("before.kW").eqNullSafe(F.col("after.kW"))
-    found = keys.groupBy("date").agg(
-        F.count_if(F.col("before").isNull()).alias("new_readings"), F.count_if(corrected).alias("corrected_readings"),
-        (F.sum("before.kW") * 0.25).alias("kwh_before"), (F.sum("after.kW") * 0.25).alias("kwh_after"))
+    corrected = F.col("_before").isNotNull() & ~F.col("_before.kW").eqNullSafe(F.col("kW"))
+    found = merged.groupBy("date").agg(
+        F.count_if(F.col("_before").isNull()).alias("new_readings"), F.count_if(corrected).alias("corrected_readings"),
+        (F.sum("_before.kW") * 0.25).alias("kwh_before"), (F.sum("kW") * 0.25).alias("kwh_after"))
     rows = delivery.groupBy(F.to_date("timestamp").alias("date")).agg(F.count("*").alias("delivered_rows"))
     return rows.join(found, "date").select("date", "delivered_rows", "new_readings", "corrected_readings", "kwh_before", "kwh_after")
 
@@ -53,10 +48,8 @@ def store_delivery(spark: SparkSession, tables: TableSet, delivery: DataFrame, n
     """Merge the delivery into the stored readings and keep its report and its invalid rows under the night."""
     valid, bad = split_valid(delivery)
     valid = materialize(valid, "delivery")
-    merged, touched = merged_readings(valid.withColumn("date", F.to_date("timestamp")), tables)
-    before = tables.read(spark, tables.readings, touched)
-    after = tables.write(merged, tables.readings, dealt=True)
-    changes = energy_changes(valid, before, after.rows).withColumnRenamed("date", "reading_date").withColumn("date", F.lit(night))
+    after = tables.write(merged_with_before(valid.withColumn("date", F.to_date("timestamp")), tables), tables.readings, dealt=True)
+    changes = energy_changes(valid, after.rows).withColumnRenamed("date", "reading_date").withColumn("date", F.lit(night))
     tables.switch(spark, after, tables.write(changes, CHANGES), tables.write(bad.withColumn("date", F.lit(night)), QUARANTINE), done=done)
 
 
@@ -107,7 +100,7 @@ def run_night(spark: SparkSession, tables: TableSet, delivery: DataFrame, dt_mas
 
     def refresh(done: str) -> None:
         dates = changed()
-        refresh_daily(spark, tables, dates, 0, s)
+        refresh_daily(spark, tables, dates, 0, s, many=True)
         refresh_hourly(spark, tables, dates, 0, dt_master, s)
         tables.switch(spark, done=done)
 
@@ -129,7 +122,7 @@ def start_tables(spark: SparkSession, tables: TableSet, earlier: DataFrame, dt_m
     if not tables.is_done(spark, "started"):
         valid, _ = split_valid(earlier)
         dates = first_readings(valid, tables)
-        refresh_daily(spark, tables, dates, 0, s)
+        refresh_daily(spark, tables, dates, 0, s, many=True)
         refresh_hourly(spark, tables, dates, 0, dt_master, s, history_days=None)
         fit_models(spark, tables, s)
         tables.switch(spark, done="started")

@@ -93,7 +93,10 @@ class PublishedTables:
     def read(self, spark: SparkSession, table: str, dates: list | None = None) -> DataFrame | None:
         """The table as published, or only its `dates`, whose folders alone are listed and read.  None if there is nothing."""
         found = [e for e in self.entries(spark) if e.table == table and (dates is None or e.date in dates)]
-        return self._open(spark, found) if found else None
+        if not found:
+            return None
+        rows = self._open(spark, found)
+        return rows.drop(*[c for c in rows.columns if c.startswith("_")])
 
     def _open(self, spark: SparkSession, entries: list[Entry]) -> DataFrame:
         folder = f"{self.base}/{entries[0].table}"
@@ -105,7 +108,8 @@ class PublishedTables:
 
         With `dates`, those are replaced too that `df` has no rows for.  A table without a
         `date` column is replaced as a whole.  None if there is nothing to write.  `dealt` rows
-        are in tasks of few dates each already and are written as they are.
+        are in tasks of few dates each already and are written as they are.  Columns whose names
+        begin with an underscore are for the job that writes them: `rows` has them, readers do not.
         """
         spark, version = df.sparkSession, uuid.uuid4().hex
         folder = f"{self.base}/{table}/version={version}"

@@ -23,6 +23,7 @@ is reading, and readers never miss a date, even if a batch stops halfway.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
@@ -35,7 +36,7 @@ from gridsight.operators.anomaly import (KEY, MODEL_SCHEMA, impute_features, sco
                                         with_outlier_flag)
 from gridsight.operators.load import hourly_features_from_load, hourly_load
 from gridsight.operators.meters import DAILY_INPUT, meter_daily
-from gridsight.operators.readings import current_readings, split_valid
+from gridsight.operators.readings import current_readings, shuffle_tasks, split_valid
 from gridsight.operators.risk import percentile_bands
 from gridsight.schemas import READINGS
 from gridsight.sources.published import PublishedTables
@@ -72,17 +73,41 @@ def merged_readings(new: DataFrame, tables: TableSet, touched: list | None = Non
     once, into tasks of few dates each, so write them with `dealt`.
     """
     touched = _dates(new) if touched is None else touched
+    return current_readings(_stored_and_new(new, tables, touched), dealt="by date").select(*STORED_COLUMNS), touched
+
+
+def _tasks_for(spark: SparkSession, tables: TableSet, dates: list) -> int:
+    """How many of `spark.sql.shuffle.partitions` tasks fall to the readings of `dates`, of all dates that are stored.
+
+    Adaptive execution merges these readings, which compress well, into tasks too large to sort in memory.
+    """
+    stored = {*dates, *tables.dates(spark, tables.readings)}
+    return max(1, math.ceil(shuffle_tasks(spark) * len(dates) / max(len(stored), 1)))
+
+
+def merged_with_before(new: DataFrame, tables: TableSet) -> DataFrame:
+    """The rows of `merged_readings` with `_before`: a struct of the kW that was stored, null for a new reading.
+
+    What a delivery changed is thus known without comparing the readings before and after it.
+    """
+    touched = _dates(new)
+    rows = _stored_and_new(new, tables, touched)
+    before = F.max(F.when(F.col("_stored"), F.struct("kW")))
+    return current_readings(rows, dealt="by date", tasks=_tasks_for(new.sparkSession, tables, touched), also={"_before": before}).select(
+        *STORED_COLUMNS, "_before")
+
+
+def _stored_and_new(new: DataFrame, tables: TableSet, touched: list) -> DataFrame:
+    """All versions of the readings of the `touched` dates; `_stored` tells which are stored already."""
     columns = [f.name for f in READINGS.fields]
     stored = tables.read(new.sparkSession, tables.readings, touched)
-    both = new.select(*columns)
-    if stored is not None:
-        both = stored.select(*columns).unionByName(both)
-    return current_readings(both, dealt="by date").select(*STORED_COLUMNS), touched
+    both = new.select(*columns, F.lit(False).alias("_stored"))
+    return both if stored is None else stored.select(*columns, F.lit(True).alias("_stored")).unionByName(both)
 
 
 def first_readings(valid: DataFrame, tables: TableSet) -> list:
     """Publish the current ones of `valid` rows where no readings are stored yet; returns their dates."""
-    new = current_readings(valid.select(*[f.name for f in READINGS.fields]), dealt="by date")
+    new = current_readings(valid.select(*[f.name for f in READINGS.fields]), dealt="by date", tasks=shuffle_tasks(valid.sparkSession))
     tables.publish(new.select(*STORED_COLUMNS), tables.readings, dealt=True)
     return tables.dates(valid.sparkSession, tables.readings)
 
@@ -135,13 +160,18 @@ def upsert_readings(batch: DataFrame, batch_id: int, tables: TableSet) -> list:
 
 
 def refresh_daily(spark: SparkSession, tables: TableSet, dates: list, batch_id: int,
-                  s: Settings = DEFAULT) -> None:
+                  s: Settings = DEFAULT, many: bool = False) -> None:
     """Rebuild the meter-day features of `dates` from the stored current readings.
 
     Every daily measure, run count and peer statistic depends only on the
-    readings of its own date, so the touched dates are all that change.
+    readings of its own date, so the touched dates are all that change.  With `many`
+    readings, these get their share of tasks (see `_tasks_for`).
     """
-    cur = tables.read(spark, tables.readings, dates).select(*DAILY_INPUT)
+    cur = tables.read(spark, tables.readings, dates)
+    if many:
+        cur = cur.select(*DAILY_INPUT, "date").repartition(_tasks_for(spark, tables, dates), "meter_id", "date")
+    else:
+        cur = cur.select(*DAILY_INPUT)
     daily = meter_daily(cur, night_hours=s.night_hours_feature, low_kw=s.low_load_kw,
                         longer_than=s.low_run_longer_than, prefix_length=s.peer_prefix_length,
                         theft_prefix=s.theft_prefix,

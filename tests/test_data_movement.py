@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridsight.operators import anomaly
 from gridsight.operators.readings import current_readings, late_arrivals_by_date
-from gridsight.plans import common, feed_jobs
+from gridsight.plans import common, feed_jobs, nightly
 from gridsight.schemas import READINGS
 from gridsight.streaming.incremental import TableSet, upsert_readings
 
@@ -107,3 +107,28 @@ def test_hourly_features_do_not_sort_the_readings_in_the_scan(spark, rows, tmp_p
     plan = hourly._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan.split("SortAggregate")[-1]
     assert hourly.count() == 48
+
+
+def test_a_night_reports_what_it_changed_without_moving_readings_again(spark, rows, tmp_path, monkeypatch):
+    tables, reports = TableSet(str(tmp_path)), []
+    feed_jobs.ingest_batch(rows.filter("meter_id != 'M3'"), tables)
+    later = rows.filter("meter_id = 'M3' or timestamp = '2026-03-02'").withColumn("received_at", F.col("received_at") + F.expr("interval 9 days"))
+    write = TableSet.write
+    monkeypatch.setattr(TableSet, "write", lambda self, df, table, *a, **k: (
+        reports.append(df) if table == nightly.CHANGES else None) or write(self, df, table, *a, **k))
+    nightly.store_delivery(spark, tables, later.withColumn("kW", F.col("kW") + 1), date(2026, 3, 12), "stored")
+    assert "meter_id" not in "".join(line for line in reports[0]._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in line)
+    found = {r["reading_date"].day: r.asDict() for r in tables.read(spark, nightly.CHANGES).collect()}
+    assert [found[1][c] for c in ("delivered_rows", "new_readings", "corrected_readings")] == [24, 24, 0]
+    assert [found[2][c] for c in ("delivered_rows", "new_readings", "corrected_readings")] == [26, 24, 2]
+    day = sum(range(96, 192, 4))
+    assert found[2]["kwh_before"] == 0.25 * 2 * day and found[2]["kwh_after"] == 0.25 * (3 * day + 24 + 2)
+    assert set(tables.read(spark, tables.readings).columns) == {f.name for f in READINGS.fields} | {"date"}
+
+
+def test_stored_readings_are_not_merged_into_few_tasks(spark, rows, tmp_path, monkeypatch):
+    tables, written = TableSet(str(tmp_path)), []
+    publish = TableSet.publish
+    monkeypatch.setattr(TableSet, "publish", lambda self, df, *a, **k: written.append(df) or publish(self, df, *a, **k))
+    feed_jobs.ingest_batch(rows, tables)
+    assert "REPARTITION_BY_NUM" in written[0]._jdf.queryExecution().executedPlan().toString()
