@@ -18,12 +18,17 @@ earlier documents, and one in n documents costs n comparisons.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridsight.llm.common import SPACE, WORD, corpus, replace_text, words, written
+from gridsight.llm.common import SPACE, WORD, corpus, replace_text, written
+from gridsight.llm.word_runs import Words, portions
 
 PASSAGE_WORDS = 50
 RUN_WORDS = 15
@@ -36,52 +41,71 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _minima(values: Column, window: int, width: int = 1) -> Column:
-    """The smallest of each `window` values in a row, where `values` are those of each `width` already."""
-    if width == window:
-        return F.slice(values, F.lit(1), F.size(values) - window + 1)
-    steps = sorted({min(k * width, window - width) for k in (1, 2, 3)})
-    wider = F.transform(values, lambda x, i: F.least(x, *[F.get(values, i + step) for step in steps]))
-    return _bind(wider, lambda w: _minima(w, window, min(4 * width, window)))
+def _minima(values: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of each `window` values in a row."""
+    width = 1
+    while width < window and len(values):
+        step = min(width, window - width)
+        values, width = np.minimum(values[:-step], values[step:]), width + step
+    return values
 
 
-def fingerprints(hashes: Column, passage_words: int, run_words: int) -> Column:
-    """The fingerprints of a text: `run` (a hash of its words) and the places `a` to `z` of the windows that chose it."""
+def fingerprints(words: Words, passage_words: int, run_words: int) -> tuple[np.ndarray, ...]:
+    """The fingerprints of several texts: `text` (its number), `run` (a hash of its words), and the places `a` to `z` of the windows that chose it."""
+    sizes = np.diff(words.bounds)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    begin, place = words.bounds[text], np.arange(len(text))
     # Hash above, place below: the smallest number tells where it stands.
-    numbers = F.transform(hashes, lambda h, i: F.shiftleft(h, PLACE_BITS) + i)
-    room, last = passage_words - run_words + 1, F.size(hashes) - passage_words
-
-    def place(x: Column) -> Column:
-        return x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-
-    def described(chosen: Column) -> Column:
-        # A number is chosen as soon as a window reaches it, or when the smaller one before it is left behind.
-        firsts = F.transform(chosen, lambda x, k: F.when(k == 0, 0).when(x < F.get(chosen, k - 1), place(x) - room + 1)
-                             .otherwise(place(F.get(chosen, k - 1)) + 1))
-        return _bind(firsts, lambda first: F.transform(chosen, lambda x, k: F.struct(
-            F.get(first, k).alias("a"), (F.coalesce(F.get(first, k + 1), last + 1) - 1).alias("z"), _run(hashes, place(x), run_words).alias("run"))))
-
-    return _bind(F.array_distinct(_bind(numbers, lambda n: _minima(n, room))), described)
-
-
-def _run(hashes: Column, place: Column, length: int) -> Column:
-    """A hash of the `length` words from `place` on."""
-    return F.xxhash64(F.slice(hashes, place + 1, F.lit(length)))
-
-
-def _word_hashes(text: Column) -> Column:
-    return F.transform(words(text), lambda w: F.xxhash64(w))
+    numbers = (words.hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | place.astype(np.uint64)
+    windows = np.flatnonzero(place - begin <= sizes[text] - passage_words)
+    if not len(windows):
+        return (windows,) * 4
+    chosen = (_minima(numbers, passage_words - run_words + 1)[windows] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+    first, last = windows[new], windows[np.r_[new[1:], len(windows)] - 1]
+    return text[first], words.runs(chosen[new], run_words), first - begin[first], last - begin[first]
 
 
 def text_table(docs: DataFrame, passage_words: int, run_words: int) -> DataFrame:
     """The texts that can hold a passage, each once: `text_hash`, its first `doc_id` (null first), `n_words`, fingerprints `found`."""
-    found = _bind(_word_hashes(F.col("text")), lambda h: F.when(F.size(h) >= passage_words, F.struct(
-        F.size(h).alias("n_words"), fingerprints(h, passage_words, run_words).alias("found"))))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("x")).where("x is not null")
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words in portions(batches):
+            text, run, a, z = fingerprints(words, passage_words, run_words)
+            sizes = np.diff(words.bounds)
+            long = np.flatnonzero(sizes >= passage_words)
+            found = pa.StructArray.from_arrays([pa.array(a, pa.int32()), pa.array(z, pa.int32()), pa.array(run, pa.int64())], ["a", "z", "run"])
+            found = pa.ListArray.from_arrays(pa.array(np.r_[np.searchsorted(text, long), len(text)], pa.int32()), found)
+            kept = rows.take(pa.array(long))
+            yield pa.RecordBatch.from_arrays([kept["doc_id"], kept["text_hash"], pa.array(sizes[long], pa.int32()), found],
+                                             ["doc_id", "text_hash", "n_words", "found"])
+
+    given = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(F.length("text") >= 2 * passage_words - 1)
+    schema = T.StructType([*given.schema.fields[:2], T.StructField("n_words", T.IntegerType()),
+                           T.StructField("found", T.ArrayType(T.StructType.fromDDL("a int, z int, run long")))])
+    return (given.mapInArrow(describe, schema).select("text_hash", "doc_id", F.struct("n_words", "found").alias("x"))
             .groupBy("text_hash").agg(F.min(F.struct("doc_id")).alias("first"), F.first("x").alias("x"))
             .select("text_hash", "first.doc_id", "x.*"))
 
 
+def passage_runs(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Every run of `passage_words` words that begins in the `ranges` of a text: `text_hash`, `doc_id`, `place` and `run`, a hash of its words."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words in portions(batches):
+            ranges = rows["ranges"]
+            text = np.repeat(np.arange(len(rows)), pc.list_value_length(ranges).to_numpy(zero_copy_only=False))
+            a, z = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in ranges.flatten().flatten())
+            sizes = z - a + 1
+            place = np.arange(sizes.sum()) + np.repeat(a - np.cumsum(sizes) + sizes, sizes)
+            text = np.repeat(text, sizes)
+            named = rows.select(["text_hash", "doc_id"]).take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([*named.columns, pa.array(place, pa.int32()), pa.array(words.runs(words.bounds[text] + place, passage_words))],
+                                             ["text_hash", "doc_id", "place", "run"])
+
+    given = texts.select("text_hash", "doc_id", "text", "ranges")
+    schema = T.StructType([*given.schema.fields[:2], T.StructField("place", T.IntegerType()), T.StructField("run", T.LongType())])
+    return given.mapInArrow(compare, schema)
+
+
 def repeated_stretches(texts: DataFrame, passage_words: int) -> DataFrame:
     """Where passages that stand twice can begin: `ranges` of places, both ends included, by `text_hash`."""
     found = texts.select("text_hash", F.explode("found").alias("x")).select("text_hash", "x.*")
@@ -102,16 +126,12 @@ def repeated_words(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_word
     """Per text that can hold a passage: `text_hash`, its first `doc_id` and the word `ranges` to delete, both ends included."""
     texts = written(text_table(docs, passage_words, run_words), "texts")
     near = repeated_stretches(texts, passage_words)
-    starts = F.flatten(F.transform("ranges", lambda r: F.sequence(r["a"], r["z"])))
     again = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("text_hash"), "text").join(near, "text_hash")
-    runs = written(again.where(F.col("_id").eqNullSafe(F.col("doc_id"))).select("text_hash", "doc_id", F.explode(
-        _bind(_word_hashes(F.col("text")), lambda h: F.transform(starts, lambda i: F.struct(
-            i.alias("place"), _run(h, i, passage_words).alias("run"))))).alias("x")).select("text_hash", "doc_id", "x.*"), "runs")
-    place = F.struct("doc_id", "text_hash", "place")
-    first = written(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                    .where("n > 1").select("run", "first"), "first")
-    later = (runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("text_hash")
-             .agg(F.sort_array(F.collect_set("place")).alias("later")))
+    runs = written(passage_runs(again.where(F.col("_id").eqNullSafe(F.col("doc_id"))), passage_words), "runs")
+    first = written(runs.groupBy("run").agg(F.min(F.struct("doc_id", "text_hash", "place")).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("run", F.struct("first.text_hash", "first.place").alias("first")), "first")
+    later = (runs.select("run", "text_hash", "place").join(first, "run").where(F.struct("text_hash", "place") != F.col("first"))
+             .groupBy("text_hash").agg(F.sort_array(F.collect_set("place")).alias("later")))
     ranges = _bind(F.col("later"), lambda later: F.arrays_zip(
         F.filter(later, lambda p, k: (k == 0) | (p - F.get(later, k - 1) > passage_words)).alias("a"),
         F.transform(F.filter(later, lambda p, k: (k == F.size(later) - 1) | (F.get(later, k + 1) - p > passage_words)),
